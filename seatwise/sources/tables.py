@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise import schema
+from seatwise.session import ship_package
 
 
 def table_path(root: str, name: str) -> str:
@@ -13,6 +14,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its declared schema."""
+    ship_package(spark)
     return spark.read.schema(schema.TABLES[name]).parquet(table_path(root, name))
 
 
@@ -21,6 +23,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
     ``root`` may be a landing folder holding many parquet files of the table,
     or a folder holding ``{name}.parquet`` as a single file."""
+    ship_package(spark)
     reader = spark.readStream.schema(schema.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
