@@ -24,6 +24,16 @@ class Crawl:
         self.stamps = rowlog.run_stamps(self.runs, self.searches)
         self._cache = {}
 
+    @classmethod
+    def from_frames(cls, spark, captures, runs, searches, rules=profile.CURRENT) -> "Crawl":
+        """A crawl over given frames (for example one micro-batch's runs)."""
+        c = cls.__new__(cls)
+        c.spark, c.root, c.rules = spark, None, rules
+        c.captures, c.runs, c.searches = captures, runs, searches
+        c.stamps = rowlog.run_stamps(runs, searches)
+        c._cache = {}
+        return c
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
