@@ -31,5 +31,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def stream_source(root: str, name: str) -> str:
-    # A glob keeps the file source happy when the table is one plain file.
+    """A landing folder ``root/name/`` when there is one, else the single file
+    ``root/name.parquet`` (as a glob, which the file source accepts)."""
+    import os
+
+    folder = f"{root.rstrip('/')}/{name}"
+    if os.path.isdir(folder):
+        return folder
     return f"{root.rstrip('/')}/{name}[.]parquet"
