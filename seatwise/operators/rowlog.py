@@ -69,10 +69,15 @@ def ranked_result(rows: DataFrame, runs: DataFrame, searches: DataFrame) -> Data
     return rank_runs(df).select(*RESULT_COLUMNS)
 
 
-def current_listings(rows: DataFrame, runs: DataFrame, searches: DataFrame) -> DataFrame:
+def current_listings(rows: DataFrame, runs: DataFrame, searches: DataFrame,
+                     keep: list[str] | None = None) -> DataFrame:
     """Per URL, the scored record of the latest run that saw it (ties: higher run_id).
 
-    A partial max_by aggregation: each map task keeps one row per URL."""
+    A partial max_by aggregation: each map task keeps one row per URL.  ``keep``
+    names the row-log columns a caller needs, so the scan reads only those."""
+    if keep is not None:
+        base = ["run_id", "url", "seq", "quota", "applicants"]
+        rows = rows.select(*dict.fromkeys(base + [c for c in keep if c in rows.columns]))
     df = stamped(scored_records(rows), run_stamps(runs, searches))
     cols = [c for c in df.columns if c != "url"]
     latest = F.max_by(F.struct(*cols), F.struct("scraped_at", "run_id")).alias("_cur")

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from seatwise import profile
 from seatwise.functions.text import casefold, normalize_ws
 from seatwise.operators import rowlog, similarity
-from seatwise.plans.rowlog_jobs import current, sightings
+from seatwise.plans.rowlog_jobs import ORGANIZER_INPUTS, current, sightings
 
 
 def near_duplicate_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of current listings whose descriptions are nearly the same text."""
-    cur = current(spark, root).select("url", "description").where(F.col("description").isNotNull())
+    cur = current(spark, root, ["description"]).select("url", "description").where(F.col("description").isNotNull())
     pairs = similarity.near_duplicates(cur, "url", "description", threshold=0.7)
     return pairs.select(F.col("ka").alias("url_a"), F.col("kb").alias("url_b"), "similarity")
 
 
 def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
     """URLs of the same opening posted repeatedly, as connected components."""
-    cur = current(spark, root)
+    cur = current(spark, root, ORGANIZER_INPUTS + ["description"])
     rep = rowlog.repaired(cur.select("url", "run_id", "seq", "title", "organizer", "location", "address",
                                      "programs", "education", "days_off", "description"))
     t = casefold(normalize_ws("title"))
@@ -95,7 +95,7 @@ def applicant_forecast(spark: SparkSession, root: str, days_ahead: float = 30.0)
         F.var_pop("t").alias("var"), F.max_by("applicants", F.struct("scraped_at", "run_id")).alias("last"),
         F.max("t").alias("t_last"))
     per_url = per_url.withColumn("slope", F.when((F.col("n") >= 2) & (F.col("var") > 0), F.col("cov") / F.col("var")))
-    cur = current(spark, root).select("url", "location", "quota")
+    cur = current(spark, root, ["location"]).select("url", "location", "quota")
     df = cur.join(per_url, "url")
     loc_growth = df.where(F.col("slope").isNotNull()).groupBy("location").agg(
         F.percentile_approx("slope", 0.5).alias("loc_slope"))

@@ -287,8 +287,8 @@ def failure_report(spark: SparkSession, root: str) -> DataFrame:
     c = _crawl(spark, root)
     d = c.captures.where(F.col("kind") == "detail").select(
         "capture_id", "run_id", canonical_url("url").alias("url"), "error",
-        pages.page_text_expr().alias("page_text")).dropDuplicates(["capture_id"])
-    failed = d.where(F.col("error").isNotNull() | F.col("page_text").isNull())
+        pages.page_text_expr().isNull().alias("empty")).dropDuplicates(["capture_id"])
+    failed = d.where(F.col("error").isNotNull() | F.col("empty"))
     etype = F.when(F.col("error").isNull(), F.lit("EmptyBody")).otherwise(F.substring_index("error", ":", 1))
     failed = failed.withColumn("error_type", etype)
     lost = c.outcomes.where(~F.col("ok")).select("run_id", "url", F.lit(True).alias("_lost"))
@@ -302,9 +302,10 @@ def failure_report(spark: SparkSession, root: str) -> DataFrame:
 def retry_effectiveness(spark: SparkSession, root: str) -> DataFrame:
     """Successes and failures per attempt number."""
     caps = read_table(spark, root, "captures").where(F.col("kind") == "detail")
-    d = caps.select("capture_id", "attempt", "error", pages.page_text_expr().alias("page_text")) \
-        .dropDuplicates(["capture_id"])
-    ok = F.col("error").isNull() & F.col("page_text").isNotNull()
+    # Flags first, so only small rows are shuffled by the dedup.
+    ok = F.col("error").isNull() & pages.page_text_expr().isNotNull()
+    d = caps.select("capture_id", "attempt", ok.alias("ok")).dropDuplicates(["capture_id"])
+    ok = F.col("ok")
     g = d.groupBy("attempt").agg(F.count(F.lit(1)).alias("attempts"), F.count_if(ok).alias("successes"))
     return g.select("attempt", "attempts", "successes", (F.col("attempts") - F.col("successes")).alias("failures"),
                     (F.col("successes") / F.col("attempts")).alias("success_rate"))
@@ -363,9 +364,9 @@ def card_detail_drift(spark: SparkSession, root: str) -> DataFrame:
 def crawl_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Run duration and successful listing pages per minute."""
     caps = read_table(spark, root, "captures")
-    d = caps.select("capture_id", "run_id", "kind", "captured_at", "error",
-                    pages.page_text_expr().alias("page_text")).dropDuplicates(["capture_id"])
-    ok = (F.col("kind") == "detail") & F.col("error").isNull() & F.col("page_text").isNotNull()
+    ok = (F.col("kind") == "detail") & F.col("error").isNull() & pages.page_text_expr().isNotNull()
+    d = caps.select("capture_id", "run_id", "captured_at", ok.alias("ok")).dropDuplicates(["capture_id"])
+    ok = F.col("ok")
     g = d.groupBy("run_id").agg(F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"),
                                 F.count(F.lit(1)).alias("captures"), F.count_if(ok).alias("detail_successes"))
     us = F.unix_micros(F.col("last_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))

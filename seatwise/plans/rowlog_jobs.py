@@ -128,13 +128,14 @@ def stamp_runs(spark: SparkSession, root: str) -> DataFrame:
     return st.select("run_id", "search_city", "search_city_id", "scraped_at")
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    return rowlog.current_listings(*_inputs(spark, root))
+def current(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
+    """Current listings carrying the row-log columns in ``keep`` (all when None)."""
+    return rowlog.current_listings(*_inputs(spark, root), keep=keep)
 
 
 def least_contested_by_city(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k least contested current listings in each search city."""
-    cur = current(spark, root)
+    cur = current(spark, root, ["title", "location", "status"])
     top = top_within(cur, ["search_city"], scoring.listing_order(), k, "city_rank")
     return top.select("search_city", "city_rank", "url", "title", "location", "quota",
                       "applicants", "ratio", "chance_pct", "band", "status", "scraped_at")
@@ -155,7 +156,7 @@ def repair_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def city_competition(spark: SparkSession, root: str) -> DataFrame:
     """Per normalised location: listings, seats, applicants and band counts."""
-    cur = current(spark, root).withColumn("location", normalize_ws("location"))
+    cur = current(spark, root, ["location"]).withColumn("location", normalize_ws("location"))
     b = F.col("band")
     return cur.groupBy("location").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -180,7 +181,7 @@ def _demand(df: DataFrame, key: str) -> list:
 
 def program_demand(spark: SparkSession, root: str) -> DataFrame:
     """Per study programme (case-insensitive): listings, seats and applicants."""
-    cur = current(spark, root)
+    cur = current(spark, root, ["programs"])
     labels = cur.select("url", "quota", "applicants",
                         F.explode(rowlog.program_labels("programs")).alias("label"))
     labels = labels.withColumn("key", casefold("label"))
@@ -191,14 +192,17 @@ def program_demand(spark: SparkSession, root: str) -> DataFrame:
     return out.select("program", "listings", "seats", "applicants", "applicants_per_seat")
 
 
+ORGANIZER_INPUTS = ["title", "organizer", "location", "address", "programs", "education", "days_off"]
+
+
 def _current_repaired(spark, root):
-    cur = current(spark, root)
+    cur = current(spark, root, ORGANIZER_INPUTS)
     return rowlog.repaired(cur.drop("program_list", "level_list", "days_off_list"))
 
 
 def organizer_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per cleaned organizer name: listings, cities, seats and applicants."""
-    cur = current(spark, root).withColumnRenamed("location", "raw_location")
+    cur = current(spark, root, ORGANIZER_INPUTS).withColumnRenamed("location", "raw_location")
     rep = rowlog.repaired(cur.withColumn("location", F.col("raw_location")))
     rep = rep.withColumn("organizer", normalize_ws("organizer")).where(F.col("organizer").isNotNull())
     return rep.groupBy("organizer").agg(
@@ -210,7 +214,7 @@ def organizer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def level_demand(spark: SparkSession, root: str) -> DataFrame:
     """Per education level: listings accepting it and how contested they are."""
-    cur = current(spark, root)
+    cur = current(spark, root, ["education"])
     hits = F.array(*[F.when(F.col("education").rlike(r"(?iU)\b" + lvl + r"\b"), F.lit(lvl))
                      for lvl in profile.EDUCATION_LEVELS])
     ex = cur.select("quota", "applicants", "ratio", "band",
@@ -241,7 +245,7 @@ def duplicate_listing_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def zero_applicant_openings(spark: SparkSession, root: str) -> DataFrame:
     """Current openings with seats left and no applicants yet."""
-    cur = current(spark, root)
+    cur = current(spark, root, ["location", "title", "status"])
     return cur.where((F.col("applicants") == 0) & (F.col("quota") > 0)
                      & (F.col("status") == profile.STATUS_OK)) \
         .select("url", "location", "title", "quota", F.col("scraped_at").alias("seen_at"))
@@ -305,7 +309,7 @@ def applicant_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_ratio_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile ratio per location, no full sort."""
-    cur = current(spark, root).where(F.col("ratio").isNotNull()) \
+    cur = current(spark, root, ["location"]).where(F.col("ratio").isNotNull()) \
         .withColumn("location", normalize_ws("location"))
     q = F.percentile_approx("ratio", [0.5, 0.9], 10000)
     return cur.groupBy("location").agg(F.count(F.lit(1)).alias("n"), q.alias("q")) \
@@ -314,7 +318,7 @@ def approx_ratio_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_organizers(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Organizers holding at least ``share`` of all current listings."""
-    cur = current(spark, root).withColumnRenamed("location", "raw_location")
+    cur = current(spark, root, ORGANIZER_INPUTS).withColumnRenamed("location", "raw_location")
     rep = rowlog.repaired(cur.withColumn("location", F.col("raw_location")))
     org = rep.select(normalize_ws("organizer").alias("organizer")).where(F.col("organizer").isNotNull())
     counts = org.groupBy("organizer").agg(F.count(F.lit(1)).alias("n"))
