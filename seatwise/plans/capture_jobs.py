@@ -402,3 +402,35 @@ def cross_run_changes(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("change", F.lit("removed"))
     cols = ["search_id", "run_id", "prev_run_id", "url", "change"]
     return added.select(*cols).unionByName(removed.select(*cols))
+
+
+def _diagnostic_parts(spark: SparkSession, root: str):
+    c = _crawl(spark, root)
+    log = read_table(spark, root, "network_log")
+    from seatwise.plans.network_jobs import keep_api_calls
+
+    diag_runs = log.select("run_id").distinct()
+    calls = keep_api_calls(log)
+    ctrls = audit.controls(c.captures.join(diag_runs, "run_id", "left_semi"))
+    sets = c.sets.join(diag_runs, "run_id", "left_semi")
+    return c, diag_runs, calls, ctrls, sets
+
+
+def page_diagnostic(spark: SparkSession, root: str) -> DataFrame:
+    """Per results page of diagnosed runs: URLs, new URLs, controls, next control, API calls."""
+    c, diag_runs, calls, ctrls, sets = _diagnostic_parts(spark, root)
+    new = audit.new_urls(sets).groupBy("run_id", "step").agg(F.count(F.lit(1)).alias("n_new"))
+    counts = ctrls.groupBy("capture_id").agg(F.count(F.lit(1)).alias("n_controls"),
+                                             F.count_if("usable").alias("n_usable"))
+    html_pages = c.captures.where((F.col("kind") == "list") & F.col("html").isNotNull()) \
+        .select("capture_id", "run_id", "page_no").dropDuplicates(["capture_id"])
+    nxt = audit.next_controls(ctrls, html_pages).select("capture_id", F.col("pos").isNotNull().alias("has_next"))
+    api = calls.groupBy("run_id").agg(F.count(F.lit(1)).alias("api_calls"))
+    out = sets.join(new, ["run_id", "step"], "left").join(counts, "capture_id", "left") \
+        .join(nxt, "capture_id", "left").join(api, "run_id", "left")
+    return out.select("capture_id", "run_id", "page_no", "step", "n_urls",
+                      F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"),
+                      F.coalesce("n_controls", F.lit(0)).cast("long").alias("n_controls"),
+                      F.coalesce("n_usable", F.lit(0)).cast("long").alias("n_usable"),
+                      F.coalesce("has_next", F.lit(False)).alias("has_next"),
+                      F.coalesce("api_calls", F.lit(0)).cast("long").alias("api_calls"))
