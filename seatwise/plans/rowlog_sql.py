@@ -89,10 +89,68 @@ ZERO_APPLICANT_OPENINGS_SQL = (f"{_BASE}, {_CURRENT} SELECT url, location, title
                                "FROM cur WHERE applicants = 0 AND quota > 0 AND status = 'Berhasil'")
 LISTING_HISTORY_SQL = (
     f"{_BASE} SELECT url, count(DISTINCT run_id) AS runs, min(scraped_at) AS first_seen, "
-    "max(scraped_at) AS last_seen, arg_min(applicants, (scraped_at, run_id)) AS first_applicants, "
-    "arg_max(applicants, (scraped_at, run_id)) AS last_applicants, max(quota) AS max_quota "
+    "max(scraped_at) AS last_seen, arg_min_null(applicants, (scraped_at, run_id)) AS first_applicants, "
+    "arg_max_null(applicants, (scraped_at, run_id)) AS last_applicants, max(quota) AS max_quota "
     "FROM ranked GROUP BY url")
 API_CALLS_SQL = (
     "SELECT event_id, run_id, seq, direction, method, url, nullif(post_data, '') AS post_data, status "
     "FROM network_log WHERE resource_type IN ('fetch', 'xhr') AND (direction = 'request' OR "
     "regexp_matches(lower(url), 'lowongan|vacancy|internship|magang|search|page|pagination'))")
+
+# Runs of whitespace (str.isspace) as an RE2 class.
+_WS_CLASS = "'[\\t\\n\\x0b\\x0c\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+'"
+
+
+def _norm(col: str) -> str:
+    return f"nullif(trim(regexp_replace({col}, {_WS_CLASS}, ' ', 'g')), '')"
+
+
+CITY_COMPETITION_SQL = (
+    f"{_BASE}, {_CURRENT} SELECT {_norm('location')} AS location, count(*) AS listings, "
+    "coalesce(sum(quota), 0)::BIGINT AS seats, coalesce(sum(applicants), 0)::BIGINT AS applicants, "
+    "count(*) FILTER (WHERE applicants = 0) AS no_applicants, "
+    "count(*) FILTER (WHERE band = 'Relatif rendah') AS low, count(*) FILTER (WHERE band = 'Sedang') AS medium, "
+    "count(*) FILTER (WHERE band = 'Tinggi') AS high, count(*) FILTER (WHERE band = 'Sangat tinggi') AS very_high, "
+    f"count(*) FILTER (WHERE band IS NULL) AS unscored FROM cur GROUP BY {_norm('location')}")
+
+LEVEL_DEMAND_SQL = (
+    f"{_BASE}, {_CURRENT}, lv AS (SELECT unnest(['Diploma', 'Sarjana', 'Profesi']) AS level), "
+    "hits AS (SELECT lv.level, cur.* FROM cur JOIN lv ON regexp_matches(cur.education, '(?i)\\b' || lv.level || '\\b')) "
+    "SELECT level, count(*) AS listings, coalesce(sum(quota), 0)::BIGINT AS seats, "
+    "coalesce(sum(applicants), 0)::BIGINT AS applicants, count(ratio) AS scored, "
+    "count(*) FILTER (WHERE band = 'Relatif rendah') / nullif(count(ratio), 0) AS low_share FROM hits GROUP BY level")
+
+PROGRAM_DEMAND_SQL = (
+    f"{_BASE}, {_CURRENT}, parts AS (SELECT url, quota, applicants, "
+    f"unnest(string_split(coalesce(regexp_replace({_norm('programs')}, '^[: ]+', ''), ''), ',')) AS part FROM cur), "
+    f"labels AS (SELECT url, quota, applicants, {_norm('part')} AS label FROM parts), "
+    "per AS (SELECT url, lower(upper(label)) AS k, min(label) AS label, any_value(quota) AS quota, "
+    "any_value(applicants) AS applicants FROM labels WHERE label IS NOT NULL GROUP BY url, lower(upper(label))) "
+    "SELECT min(label) AS program, count(*) AS listings, coalesce(sum(quota), 0)::BIGINT AS seats, "
+    "coalesce(sum(applicants), 0)::BIGINT AS applicants, "
+    "sum(applicants) FILTER (WHERE quota > 0 AND applicants IS NOT NULL)::DOUBLE / "
+    "sum(quota) FILTER (WHERE quota > 0 AND applicants IS NOT NULL) AS applicants_per_seat FROM per GROUP BY k")
+
+QUOTA_CHANGES_SQL = (
+    f"{_BASE}, s AS (SELECT url, run_id, quota, lag(run_id) OVER w AS from_run, lag(quota) OVER w AS old_quota "
+    "FROM ranked WHERE quota IS NOT NULL WINDOW w AS (PARTITION BY url ORDER BY scraped_at, run_id)) "
+    "SELECT url, from_run, run_id AS to_run, old_quota, quota AS new_quota FROM s "
+    "WHERE from_run IS NOT NULL AND old_quota <> quota")
+
+APPLICANT_GROWTH_SQL = (
+    f"{_BASE}, s AS (SELECT url, run_id, applicants, scraped_at, lag(run_id) OVER w AS from_run, "
+    "lag(applicants) OVER w AS prev_a, lag(scraped_at) OVER w AS prev_at FROM ranked "
+    "WINDOW w AS (PARTITION BY url ORDER BY scraped_at, run_id)), "
+    "d AS (SELECT url, from_run, run_id AS to_run, epoch_us(scraped_at - prev_at) / 86400e6 AS days, "
+    "applicants - prev_a AS delta FROM s WHERE from_run IS NOT NULL AND applicants IS NOT NULL AND prev_a IS NOT NULL) "
+    "SELECT url, from_run, to_run, days, delta, CASE WHEN days <> 0 THEN delta / days END AS per_day FROM d")
+
+VALIDATE_SEARCHES_SQL = (
+    "SELECT search_id, list_filter([CASE WHEN city IS NULL OR regexp_full_match(city, "
+    f"{_WS_CLASS[:-2]}*') THEN 'city_blank' END, "
+    "CASE WHEN city_id IS NULL OR NOT regexp_full_match(city_id, "
+    "'[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN 'city_id_invalid' END, "
+    "CASE WHEN programs IS NULL OR len(programs) = 0 THEN 'programs_empty' END, "
+    "CASE WHEN len(list_filter(programs, lambda p: p.id IS NULL OR p.id = '' OR p.label IS NULL OR p.label = '')) > 0 "
+    "THEN 'program_incomplete' END], lambda x: x IS NOT NULL) AS errors FROM searches")
+VALIDATE_SEARCHES_SQL = f"SELECT search_id, errors, len(errors) = 0 AS valid FROM ({VALIDATE_SEARCHES_SQL})"
