@@ -154,3 +154,5 @@ VALIDATE_SEARCHES_SQL = (
     "CASE WHEN len(list_filter(programs, lambda p: p.id IS NULL OR p.id = '' OR p.label IS NULL OR p.label = '')) > 0 "
     "THEN 'program_incomplete' END], lambda x: x IS NOT NULL) AS errors FROM searches")
 VALIDATE_SEARCHES_SQL = f"SELECT search_id, errors, len(errors) = 0 AS valid FROM ({VALIDATE_SEARCHES_SQL})"
+
+CURRENT_LISTINGS_SQL = f"{_BASE}, {_CURRENT} SELECT * FROM cur"
