@@ -3,10 +3,13 @@ components), both without comparing all pairs."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.text import casefold
+from seatwise.session import checkpoint_root
 
 _PRIME = (1 << 31) - 1
 
@@ -23,13 +26,30 @@ def _coefficients(n: int, seed: int):
     return [rnd.randrange(1, _PRIME) for _ in range(n)], [rnd.randrange(0, _PRIME) for _ in range(n)]
 
 
-def minhash(words: Column, bands: int, rows: int, seed: int = 7) -> Column:
-    """MinHash signature of ``bands * rows`` universal hash functions."""
+def _minhash_udf(a: list[int], b: list[int]):
+    av = np.asarray(a, dtype=np.int64)[:, None]
+    bv = np.asarray(b, dtype=np.int64)[:, None]
+
+    @F.pandas_udf("array<long>")
+    def minhash(hashes: pd.Series) -> pd.Series:
+        out = []
+        for h in hashes:
+            hv = np.asarray(h, dtype=np.int64)[None, :]
+            out.append(((av * hv + bv) % _PRIME).min(axis=1))
+        return pd.Series(out)
+
+    return minhash
+
+
+def signatures(docs: DataFrame, bands: int, rows: int, seed: int = 7) -> DataFrame:
+    """MinHash signature (``bands * rows`` universal hashes) of each (k, w) word set.
+
+    Words are hashed natively; the minimum of every hash function over a
+    document's words is one vectorised NumPy reduction per document, in
+    Arrow batches inside Spark tasks."""
     a, b = _coefficients(bands * rows, seed)
-    av, bv = F.array(*[F.lit(x).cast("long") for x in a]), F.array(*[F.lit(x).cast("long") for x in b])
-    hashed = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(F.lit(_PRIME)))
-    return F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)), lambda i: F.array_min(
-        F.transform(hashed, lambda h: F.pmod(F.element_at(av, i + 1) * h + F.element_at(bv, i + 1), F.lit(_PRIME)))))
+    hashed = F.transform("w", lambda x: F.xxhash64(x).bitwiseAND(F.lit(_PRIME)))
+    return docs.select("k", _minhash_udf(a, b)(hashed).alias("sig"))
 
 
 def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.7,
@@ -37,13 +57,17 @@ def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.7
     """Pairs (key_a < key_b) whose word sets have Jaccard >= ``threshold``.
 
     Candidates share one band of the signature; with 20 bands of 5 rows a pair
-    at Jaccard 0.9 is missed with probability below 1e-7.  Every candidate is
+    at Jaccard 0.9 is missed with probability below 1e-7, while a pair at 0.05
+    becomes a candidate with probability about 6e-6.  Every candidate is
     verified with its exact Jaccard similarity."""
     d = docs.select(F.col(key).alias("k"), word_set(F.col(text)).alias("w")).where(F.size("w") > 0)
-    d = d.withColumn("sig", minhash(F.col("w"), bands, rows))
-    banded = d.select("k", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                                    lambda j: F.xxhash64(F.slice("sig", j * rows + 1, rows))))
-                      .alias("band", "bucket"))
+    # Word sets are used three times below; keep them once in the shared folder.
+    checkpoint_root(d.sparkSession)
+    d = d.checkpoint(eager=True)
+    sig = signatures(d, bands, rows)
+    banded = sig.select("k", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                                                      lambda j: F.xxhash64(F.slice("sig", j * rows + 1, rows))))
+                        .alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                   & (F.col("a.k") < F.col("b.k"))).select(F.col("a.k").alias("ka"), F.col("b.k").alias("kb")).distinct()

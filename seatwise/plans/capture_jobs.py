@@ -10,6 +10,7 @@ from seatwise.functions.text import slug_title as slug_title_expr
 from seatwise.functions.urls import canonical_url
 from seatwise.operators import audit, pages, reconcile, rowlog, scoring
 from seatwise.operators.ordering import number_within
+from seatwise.session import checkpoint_root
 from seatwise.sources.tables import read_table
 
 
@@ -39,21 +40,32 @@ class Crawl:
             self._cache[name] = build()
         return self._cache[name]
 
+    def _saved(self, df: DataFrame) -> DataFrame:
+        """Materialise a reused intermediate once in the shared checkpoint folder,
+        so page parsing runs once per job and lineage stays short."""
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
     @property
     def links(self):
-        return self._get("links", lambda: pages.canonical_links(pages.detail_links(self.captures)))
+        return self._get("links", lambda: self._saved(
+            pages.canonical_links(pages.detail_links(self.captures))))
+
+    @property
+    def parsed_cards(self):
+        return self._get("parsed_cards", lambda: self._saved(pages.parse_cards(self.captures, self.stamps)))
 
     @property
     def cards(self):
-        return self._get("cards", lambda: reconcile.union_pages(pages.parse_cards(self.captures, self.stamps)))
+        return self._get("cards", lambda: self._saved(reconcile.union_pages(self.parsed_cards)))
 
     @property
     def outcomes(self):
-        return self._get("outcomes", lambda: reconcile.resolve_attempts(self.captures, self.rules))
+        return self._get("outcomes", lambda: self._saved(reconcile.resolve_attempts(self.captures, self.rules)))
 
     @property
     def details(self):
-        return self._get("details", lambda: pages.parse_details(self.captures, self.stamps))
+        return self._get("details", lambda: self._saved(pages.parse_details(self.captures, self.stamps)))
 
     @property
     def totals(self):
@@ -167,7 +179,7 @@ def canonical_urls(spark: SparkSession, root: str) -> DataFrame:
 def parse_cards(spark: SparkSession, root: str) -> DataFrame:
     """Card fields of every listing link on results pages."""
     c = _crawl(spark, root)
-    return pages.parse_cards(c.captures, c.stamps)
+    return c.parsed_cards
 
 
 def declared_totals(spark: SparkSession, root: str) -> DataFrame:

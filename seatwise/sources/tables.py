@@ -12,10 +12,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry whole pages or files and get per-row parsing.
+HEAVY_TABLES = {"captures", "saved_files"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its declared schema."""
     ship_package(spark)
-    return spark.read.schema(schema.TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(schema.TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in HEAVY_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than there are cores.
+
+    Large inputs come in many splits and are returned untouched (no shuffle);
+    a small file with one row group would otherwise be parsed by one core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:

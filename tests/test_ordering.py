@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from seatwise.operators.ordering import number_within, top_within
+from seatwise.operators import ordering
+from seatwise.operators.ordering import number_within, number_within_ranges, top_within
 
 
 def _rows(n=3000, seed=3):
@@ -30,9 +31,25 @@ def test_number_within_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, ratio double, applicants long, seq long")
     order = [F.col("ratio").asc_nulls_last(), F.col("applicants").asc_nulls_last(), F.col("seq").asc()]
+    want = _brute(rows)
     for parts in (1, 3, 16):
-        got = {r.seq: r.rank for r in number_within(df.repartition(parts), ["g"], order, partitions=parts).collect()}
-        assert got == _brute(rows)
+        got = {r.seq: r.rank for r in number_within_ranges(df.repartition(parts), ["g"], order,
+                                                           partitions=parts).collect()}
+        assert got == want
+    assert {r.seq: r.rank for r in number_within(df, ["g"], order).collect()} == want
+
+
+def test_number_within_switches_to_ranges_for_big_groups(spark, monkeypatch):
+    rows = _rows(400)
+    df = spark.createDataFrame(rows, "g string, ratio double, applicants long, seq long")
+    order = [F.col("ratio").asc_nulls_last(), F.col("applicants").asc_nulls_last(), F.col("seq").asc()]
+    calls = []
+    real = ordering.number_within_ranges
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 10)
+    monkeypatch.setattr(ordering, "number_within_ranges", lambda *a, **k: calls.append(1) or real(*a, **k))
+    plan = number_within(df, ["g"], order)
+    assert calls == [1]
+    assert {r.seq: r.rank for r in plan.collect()} == _brute(rows)
 
 
 def test_top_within(spark):
