@@ -4,13 +4,13 @@ controls.  Page-level tables hold one narrow row per results page."""
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise import profile
 from seatwise.functions import html as H
-from seatwise.operators.ordering import number_within
+from seatwise.operators.ordering import number_within, prefix_within
 
 
 def list_pages(captures: DataFrame) -> DataFrame:
@@ -30,22 +30,27 @@ def page_url_sets(pages: DataFrame, links: DataFrame) -> DataFrame:
     return out.withColumn("n_urls", F.size("urls").cast("long"))
 
 
+def _previous(sets: DataFrame) -> DataFrame:
+    """Each page with the URL set of the step before it in its run (an
+    equi-join on (run, step - 1), so no run is gathered into one task)."""
+    prev = sets.select("run_id", (F.col("step") + 1).alias("step"), F.col("urls").alias("_prev"))
+    return sets.join(prev, ["run_id", "step"], "left")
+
+
 def progress(sets: DataFrame, totals: DataFrame) -> DataFrame:
     """Per page: URLs new to the run, cumulative distinct URLs, total reached."""
     firsts = sets.select("run_id", "step", F.explode("urls").alias("url")) \
         .groupBy("run_id", "url").agg(F.min("step").alias("step")) \
         .groupBy("run_id", "step").agg(F.count(F.lit(1)).alias("n_new"))
     df = sets.join(firsts, ["run_id", "step"], "left").withColumn("n_new", F.coalesce("n_new", F.lit(0)).cast("long"))
-    w = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("cumulative", F.sum("n_new").over(w).cast("long"))
+    df = prefix_within(df, ["run_id"], "step", "n_new", "cumulative").withColumn("cumulative", F.col("cumulative").cast("long"))
     df = df.join(totals.select("run_id", "expected"), "run_id", "left")
     return df.withColumn("reached", F.col("expected").isNotNull() & (F.col("cumulative") >= F.col("expected")))
 
 
 def anomalies(sets: DataFrame) -> DataFrame:
     """Empty pages, pages unchanged from the previous step, repeats of earlier steps."""
-    w = Window.partitionBy("run_id").orderBy("step")
-    df = sets.withColumn("_prev", F.lag("urls").over(w))
+    df = _previous(sets)
     first = sets.where(F.col("n_urls") > 0).groupBy("run_id", "urls").agg(F.min("step").alias("_first"))
     df = df.join(first, ["run_id", "urls"], "left")
     nonempty = F.col("n_urls") > 0
@@ -58,11 +63,13 @@ def anomalies(sets: DataFrame) -> DataFrame:
 
 
 def cutoff(prog: DataFrame, patience: int = 4, max_steps: int = 30) -> DataFrame:
-    """First step at which a run should have stopped, and why."""
-    upto_prev = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    df = prog.withColumn("_grows", F.col("cumulative") > F.coalesce(F.max("cumulative").over(upto_prev), F.lit(0)))
-    df = df.withColumn("_g", F.coalesce(F.max(F.when(F.col("_grows"), F.col("step"))).over(upto), F.lit(0)))
+    """First step at which a run should have stopped, and why.
+
+    The cumulative count never decreases, so a step grows exactly when it adds
+    new URLs; the last growing step so far is a running maximum."""
+    grows = F.col("n_new") > 0
+    df = prog.withColumn("_gstep", F.when(grows, F.col("step")).otherwise(F.lit(0)))
+    df = prefix_within(df, ["run_id"], "step", "_gstep", "_g", op="max")
     cands = F.array(
         F.when(F.col("reached"), F.struct(F.col("step"), F.lit(0).alias("o"), F.lit("total").alias("reason"))),
         F.when(F.col("step") - F.col("_g") >= patience,
@@ -70,11 +77,9 @@ def cutoff(prog: DataFrame, patience: int = 4, max_steps: int = 30) -> DataFrame
         F.when(F.col("step") == max_steps, F.struct(F.col("step"), F.lit(2).alias("o"), F.lit("cap").alias("reason"))),
     )
     df = df.withColumn("_c", F.array_min(F.filter(cands, lambda x: x.isNotNull())))
-    per_run = df.groupBy("run_id").agg(
-        F.min("_c").alias("_best"),
-        F.max_by(F.struct("step", "cumulative"), "step").alias("_last"))
+    per_run = df.groupBy("run_id").agg(F.min("_c").alias("_best"), F.max("step").alias("_last"))
     chosen = per_run.select("run_id",
-                            F.coalesce(F.col("_best.step"), F.col("_last.step")).alias("cutoff_step"),
+                            F.coalesce(F.col("_best.step"), F.col("_last")).alias("cutoff_step"),
                             F.coalesce(F.col("_best.reason"), F.lit("end")).alias("reason"))
     return chosen.join(prog.select("run_id", F.col("step").alias("cutoff_step"), F.col("cumulative").alias("count")),
                        ["run_id", "cutoff_step"], "left")
@@ -82,10 +87,9 @@ def cutoff(prog: DataFrame, patience: int = 4, max_steps: int = 30) -> DataFrame
 
 def new_urls(sets: DataFrame) -> DataFrame:
     """URLs of each step absent from the immediately previous step."""
-    w = Window.partitionBy("run_id").orderBy("step")
-    prev = F.coalesce(F.lag("urls").over(w), F.array().cast("array<string>"))
-    df = sets.withColumn("_new", F.array_except("urls", prev))
-    return df.select("run_id", "step", F.explode("_new").alias("url"))
+    df = _previous(sets)
+    prev = F.coalesce(F.col("_prev"), F.array().cast("array<string>"))
+    return df.select("run_id", "step", F.explode(F.array_except("urls", prev)).alias("url"))
 
 
 CONTROL_SCHEMA = T.StructType([

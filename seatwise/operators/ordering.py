@@ -87,3 +87,26 @@ def top_within(df: DataFrame, group: list[str], order: list[Column], k: int, out
     """Rows numbered 1..k within each group (all rows when a group has fewer)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w).cast("long")).where(F.col(out) <= k)
+
+
+def prefix_within(df: DataFrame, group: list[str], step: str, value: str, out: str,
+                  op: str = "sum", block: int = 4096) -> DataFrame:
+    """Running ``sum`` or ``max`` of ``value`` over dense integer steps 1..n
+    within each group, inclusive of the current step.
+
+    Steps are cut into blocks of ``block``; a window never spans more than one
+    block, and the (much smaller) table of block totals gets its own running
+    total, so a group with millions of steps is spread over many tasks."""
+    agg = F.sum if op == "sum" else F.max
+    b = df.withColumn("_blk", F.floor((F.col(step) - 1) / block))
+    inner = Window.partitionBy(*group, "_blk").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_in", agg(value).over(inner))
+    totals = b.groupBy(*group, "_blk").agg(agg(value).alias("_bt"))
+    before = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_bp", agg("_bt").over(before)).drop("_bt")
+    j = b.join(totals, [*group, "_blk"], "left")
+    if op == "sum":
+        res = F.coalesce(F.col("_bp"), F.lit(0)) + F.col("_in")
+    else:
+        res = F.greatest(F.col("_bp"), F.col("_in"))
+    return j.withColumn(out, res).drop("_blk", "_in", "_bp")

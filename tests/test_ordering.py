@@ -59,3 +59,15 @@ def test_top_within(spark):
     got = {r.seq: r.rank for r in top_within(df, ["g"], order, 5).collect()}
     want = {k: v for k, v in _brute(rows).items() if v <= 5}
     assert got == want
+
+
+def test_prefix_within_small_blocks(spark):
+    from seatwise.operators.ordering import prefix_within
+
+    rnd = random.Random(5)
+    rows = [(g, s, rnd.randrange(0, 5)) for g in ("a", "b") for s in range(1, 60 if g == "a" else 7)]
+    df = spark.createDataFrame(rows, "g string, step int, v int")
+    for op, fold in (("sum", lambda xs: sum(xs)), ("max", lambda xs: max(xs))):
+        got = {(r.g, r.step): r.out for r in prefix_within(df, ["g"], "step", "v", "out", op=op, block=4).collect()}
+        for g, s, _ in rows:
+            assert got[(g, s)] == fold([v for gg, ss, v in rows if gg == g and ss <= s])
