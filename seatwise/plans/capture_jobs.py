@@ -398,15 +398,15 @@ def approx_distinct_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_run_changes(spark: SparkSession, root: str) -> DataFrame:
     """Listings that appeared or disappeared between consecutive runs of a search."""
-    from pyspark.sql import Window
     c = _crawl(spark, root)
     captured = c.captures.select("run_id").distinct()
     rows = read_table(spark, root, "scraped_rows").select("run_id", "url").distinct() \
         .join(captured, "run_id", "left_anti")
     sets = c.cards.select("run_id", "url").unionByName(rows)
-    w = Window.partitionBy("search_id").orderBy("scraped_at", "run_id")
-    seq = c.runs.select("run_id", "search_id", F.lag("run_id").over(w).alias("prev_run_id")) \
-        .where(F.col("prev_run_id").isNotNull())
+    from seatwise.plans.rowlog_jobs import consecutive_pairs
+    seq = consecutive_pairs(c.runs.select("run_id", "search_id", "scraped_at"), "search_id",
+                            ["scraped_at", "run_id"], ["run_id"]) \
+        .where(F.col("prev_run_id").isNotNull()).select("run_id", "search_id", "prev_run_id")
     own = sets.join(seq, "run_id")
     prev_sets = sets.select(F.col("run_id").alias("prev_run_id"), "url")
     added = own.join(prev_sets, ["prev_run_id", "url"], "left_anti").withColumn("change", F.lit("added"))

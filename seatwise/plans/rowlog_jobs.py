@@ -271,40 +271,36 @@ def listing_history(spark: SparkSession, root: str) -> DataFrame:
         F.max("quota").alias("max_quota"))
 
 
-def _consecutive(s: DataFrame):
-    from pyspark.sql import Window
-    w = Window.partitionBy("url").orderBy("scraped_at", "run_id")
-    return w
+def consecutive_pairs(s: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
+    """Each row of ``s`` with the previous row of its ``key`` (in ``order``) as
+    ``prev_*`` columns.  Rows are numbered with the skew-safe numbering and
+    paired by an equi-join on (key, n - 1), so a key seen very often is not
+    gathered into one task."""
+    n = number_within(s, [key], [F.col(c).asc() for c in order], "_n")
+    prev = n.select(key, (F.col("_n") + 1).alias("_n"), *[F.col(c).alias("prev_" + c) for c in cols])
+    return n.join(prev, [key, "_n"], "left").drop("_n")
 
 
 def quota_changes(spark: SparkSession, root: str) -> DataFrame:
     """Seat count changes between consecutive sightings of a listing."""
-    s = sightings(spark, root).where(F.col("quota").isNotNull())
-    w = _consecutive(s)
-    d = s.select("url", "run_id", "quota",
-                 F.lag("run_id").over(w).alias("from_run"),
-                 F.lag("quota").over(w).alias("old_quota"))
-    return d.where(F.col("from_run").isNotNull() & (F.col("old_quota") != F.col("quota"))) \
-        .select("url", "from_run", F.col("run_id").alias("to_run"), "old_quota",
-                F.col("quota").alias("new_quota"))
+    s = sightings(spark, root).where(F.col("quota").isNotNull()).select("url", "run_id", "scraped_at", "quota")
+    d = consecutive_pairs(s, "url", ["scraped_at", "run_id"], ["run_id", "quota"])
+    return d.where(F.col("prev_run_id").isNotNull() & (F.col("prev_quota") != F.col("quota"))) \
+        .select("url", F.col("prev_run_id").alias("from_run"), F.col("run_id").alias("to_run"),
+                F.col("prev_quota").alias("old_quota"), F.col("quota").alias("new_quota"))
 
 
 def applicant_growth(spark: SparkSession, root: str) -> DataFrame:
     """Applicants gained per day between consecutive sightings of a listing."""
-    s = sightings(spark, root)
-    w = _consecutive(s)
-    d = s.select("url", "run_id", "applicants", "scraped_at",
-                 F.lag("run_id").over(w).alias("from_run"),
-                 F.lag("applicants").over(w).alias("prev_applicants"),
-                 F.lag("scraped_at").over(w).alias("prev_at"))
-    d = d.where(F.col("from_run").isNotNull() & F.col("applicants").isNotNull()
+    s = sightings(spark, root).select("url", "run_id", "scraped_at", "applicants")
+    d = consecutive_pairs(s, "url", ["scraped_at", "run_id"], ["run_id", "applicants", "scraped_at"])
+    d = d.where(F.col("prev_run_id").isNotNull() & F.col("applicants").isNotNull()
                 & F.col("prev_applicants").isNotNull())
-    seconds = F.unix_micros(F.col("scraped_at").cast("timestamp")) - F.unix_micros(F.col("prev_at").cast("timestamp"))
-    days = seconds / F.lit(86400.0 * 1e6)
+    us = F.unix_micros(F.col("scraped_at").cast("timestamp")) - F.unix_micros(F.col("prev_scraped_at").cast("timestamp"))
+    days = us / F.lit(86400.0 * 1e6)
     delta = (F.col("applicants") - F.col("prev_applicants")).cast("long")
-    return d.select("url", "from_run", F.col("run_id").alias("to_run"), days.alias("days"),
-                    delta.alias("delta"),
-                    F.when(days != 0, delta / days).alias("per_day"))
+    return d.select("url", F.col("prev_run_id").alias("from_run"), F.col("run_id").alias("to_run"),
+                    days.alias("days"), delta.alias("delta"), F.when(days != 0, delta / days).alias("per_day"))
 
 
 def approx_ratio_quantiles(spark: SparkSession, root: str) -> DataFrame:

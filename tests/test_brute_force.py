@@ -205,3 +205,24 @@ def test_result_csv_round_trip(spark, data_root):
         assert (got.peringkat_peluang, got.kuota, got.jumlah_pelamar, got.rasio_pelamar_per_kuota,
                 got.estimasi_peluang_sederhana_persen, got.kategori_persaingan, got.deskripsi) == \
             (want["rank"], want.quota, want.applicants, want.ratio, want.chance_pct, want.band, want.description)
+
+
+def test_cross_run_changes(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    cards = collections.defaultdict(set)
+    for r in capture_jobs.union_pages(spark, root).collect():
+        cards[r.run_id].add(r.url)
+    captured = {r[0] for r in duck(root, "SELECT DISTINCT run_id FROM captures")[0]}
+    logged = collections.defaultdict(set)
+    for run, url in duck(root, "SELECT DISTINCT run_id, url FROM scraped_rows")[0]:
+        logged[run].add(url)
+    runs = duck(root, "SELECT search_id, scraped_at, run_id FROM runs ORDER BY search_id, scraped_at, run_id")[0]
+    want = set()
+    for search, group in itertools.groupby(runs, key=lambda r: r[0]):
+        group = list(group)
+        for (_, _, prev), (_, _, run) in zip(group, group[1:]):
+            sets = {x: (cards[x] if x in captured else logged[x]) for x in (prev, run)}
+            want |= {(search, run, prev, u, "added") for u in sets[run] - sets[prev]}
+            want |= {(search, run, prev, u, "removed") for u in sets[prev] - sets[run]}
+    got = {tuple(r) for r in capture_jobs.cross_run_changes(spark, root).collect()}
+    assert want and got == want
