@@ -44,7 +44,10 @@ def resolve(href, base: str = profile.SITE_ROOT) -> Column:
     m = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/]*)(/.*)?$"
     head = F.regexp_extract(absolute, m, 1)
     path = F.regexp_extract(absolute, m, 2)
-    resolved = F.when(head == "", absolute).otherwise(
+    # The scheme is case-insensitive and written lower case; the rest keeps its case.
+    head = F.concat(F.lower(F.substring_index(head, ":", 1)), F.lit(":"),
+                    F.substring(head, F.instr(head, ":") + 1, 1 << 30))
+    resolved = F.when(F.regexp_extract(absolute, m, 1) == "", absolute).otherwise(
         F.concat(head, F.when(path == "", F.lit("")).otherwise(_remove_dot_segments(path))))
     return F.regexp_replace(resolved, "/+$", "")
 
