@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seatwise import profile
 from seatwise.functions.text import normalize_ws, quote_literal_col
+from seatwise.functions.time import to_second
 from seatwise.operators import scoring
 from seatwise.operators.dedup import dedup_first, dedup_last, distinct_on
 from seatwise.operators.ordering import number_within
@@ -40,7 +41,7 @@ def run_stamps(runs: DataFrame, searches: DataFrame) -> DataFrame:
     return (runs.select("run_id", "search_id", "scraped_at")
             .join(F.broadcast(s), "search_id", "left")
             .select("run_id", "search_id", "search_city", "search_city_id",
-                    F.date_trunc("second", "scraped_at").cast("timestamp_ntz").alias("scraped_at")))
+                    to_second("scraped_at").alias("scraped_at")))
 
 
 def scored_records(rows: DataFrame, keep_last: bool = True) -> DataFrame:

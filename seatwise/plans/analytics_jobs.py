@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seatwise import profile
 from seatwise.functions.text import casefold, normalize_ws
+from seatwise.functions.time import epoch_days
 from seatwise.operators import rowlog, similarity
 from seatwise.plans.rowlog_jobs import ORGANIZER_INPUTS, current, sightings
 
@@ -88,7 +89,7 @@ def applicant_forecast(spark: SparkSession, root: str, days_ahead: float = 30.0)
     latest run, from the linear trend of its own sightings; listings seen once
     use the median daily growth of their location (or of all listings)."""
     s = sightings(spark, root).where(F.col("applicants").isNotNull())
-    t = F.unix_seconds(F.col("scraped_at").cast("timestamp")) / F.lit(86400.0)
+    t = epoch_days("scraped_at")
     s = s.withColumn("t", t)
     per_url = s.groupBy("url").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("t", "applicants").alias("cov"),

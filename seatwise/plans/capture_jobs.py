@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise import profile
 from seatwise.functions.text import slug_title as slug_title_expr
+from seatwise.functions.time import micros_between
 from seatwise.functions.urls import canonical_url
 from seatwise.operators import audit, pages, reconcile, rowlog, scoring
 from seatwise.operators.ordering import number_within
@@ -367,7 +368,7 @@ def card_detail_drift(spark: SparkSession, root: str) -> DataFrame:
     m = cards.join(ok, ["run_id", "url"]).join(det, "_dcid", "left") \
         .join(times.select(F.col("capture_id").alias("_dcid"), F.col("captured_at").alias("_dt")), "_dcid", "left") \
         .join(times.select(F.col("capture_id").alias("_lcid"), F.col("captured_at").alias("_lt")), "_lcid", "left")
-    us = F.unix_micros(F.col("_dt").cast("timestamp")) - F.unix_micros(F.col("_lt").cast("timestamp"))
+    us = micros_between("_lt", "_dt")
     return m.select("run_id", "url", "card_quota", "page_quota", "card_applicants", "page_applicants",
                     (F.col("page_applicants") - F.col("card_applicants")).alias("applicants_delta"),
                     F.floor(us / F.lit(1_000_000)).cast("long").alias("seconds"))
@@ -381,8 +382,7 @@ def crawl_throughput(spark: SparkSession, root: str) -> DataFrame:
     ok = F.col("ok")
     g = d.groupBy("run_id").agg(F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"),
                                 F.count(F.lit(1)).alias("captures"), F.count_if(ok).alias("detail_successes"))
-    us = F.unix_micros(F.col("last_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))
-    g = g.withColumn("duration_s", us / F.lit(1e6))
+    g = g.withColumn("duration_s", micros_between("first_at", "last_at") / F.lit(1e6))
     return g.select("run_id", "first_at", "last_at", "duration_s", "captures", "detail_successes",
                     F.when(F.col("duration_s") != 0, F.col("detail_successes") / (F.col("duration_s") / 60))
                     .alias("per_minute"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seatwise import profile, schema
 from seatwise.functions.text import slugify
+from seatwise.functions.time import format_compact
 from seatwise.operators import search
 from seatwise.plans import capture_jobs
 from seatwise.session import checkpoint_root
@@ -26,7 +27,7 @@ def _once(df: DataFrame) -> DataFrame:
 
 def _with_partition_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("city_slug", slugify("search_city")) \
-        .withColumn("run_time", F.date_format("scraped_at", "yyyyMMdd_HHmmss"))
+        .withColumn("run_time", format_compact("scraped_at"))
 
 
 def publish_strict_ranking(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

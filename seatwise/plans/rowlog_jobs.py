@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise import profile
 from seatwise.functions.text import casefold, normalize_ws
+from seatwise.functions.time import micros_between
 from seatwise.operators import rowlog, scoring
 from seatwise.operators.dedup import dedup_first as _dedup_first
 from seatwise.operators.dedup import dedup_last as _dedup_last
@@ -296,8 +297,7 @@ def applicant_growth(spark: SparkSession, root: str) -> DataFrame:
     d = consecutive_pairs(s, "url", ["scraped_at", "run_id"], ["run_id", "applicants", "scraped_at"])
     d = d.where(F.col("prev_run_id").isNotNull() & F.col("applicants").isNotNull()
                 & F.col("prev_applicants").isNotNull())
-    us = F.unix_micros(F.col("scraped_at").cast("timestamp")) - F.unix_micros(F.col("prev_scraped_at").cast("timestamp"))
-    days = us / F.lit(86400.0 * 1e6)
+    days = micros_between("prev_scraped_at", "scraped_at") / F.lit(86400.0 * 1e6)
     delta = (F.col("applicants") - F.col("prev_applicants")).cast("long")
     return d.select("url", F.col("prev_run_id").alias("from_run"), F.col("run_id").alias("to_run"),
                     days.alias("days"), delta.alias("delta"), F.when(days != 0, delta / days).alias("per_day"))

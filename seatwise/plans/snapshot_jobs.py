@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise import schema
 from seatwise.functions.text import slugify
+from seatwise.functions.time import format_compact
 from seatwise.operators import rowlog, scoring
 from seatwise.sources import sinks, snapshots
 from seatwise.sources.tables import read_table
@@ -28,7 +29,7 @@ def _archive_rows(spark, root):
     df = snapshots.load(read_table(spark, root, "saved_files"))
     slug = slugify(F.coalesce(F.col("kota_filter"), F.col("lokasi")))
     return df.withColumn("city_slug", slug) \
-        .withColumn("run_time", F.date_format("tanggal_scraping", "yyyyMMdd_HHmmss"))
+        .withColumn("run_time", format_compact("tanggal_scraping"))
 
 
 def archive_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import types as T
 
 from seatwise import schema
 from seatwise.functions.text import slugify
+from seatwise.functions.time import format_compact, format_datetime
 
 
 def csv_field(c: Column, dtype) -> Column:
     """One CSV field: null empty; quoted with inner quotes doubled when needed."""
     if isinstance(dtype, T.TimestampNTZType):
-        s = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        s = format_datetime(c)
     else:
         s = c.cast("string")
     needs = s.rlike("[,\"\r\n]")
@@ -37,7 +38,7 @@ def render_csv(ranked: DataFrame, layout: list[str] = schema.LAYOUT_CURRENT) ->
     header = "﻿" + ",".join(layout) + "\n"
     body = F.array_join(F.transform("_lines", lambda x: F.concat(x["line"], F.lit("\n"))), "")
     name = F.concat(F.lit("lowongan_magang_"), slugify("search_city"), F.lit("_"),
-                    F.date_format("scraped_at", "yyyyMMdd_HHmmss"), F.lit(".csv"))
+                    format_compact("scraped_at"), F.lit(".csv"))
     return per_run.select("run_id", name.alias("file_name"), F.concat(F.lit(header), body).alias("csv"),
                           slugify("search_city").alias("city_slug"))
 

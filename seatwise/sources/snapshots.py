@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from seatwise import schema
 from seatwise.functions.text import count_text_to_long
+from seatwise.functions.time import parse_datetime
 
 RAW_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -66,7 +67,7 @@ def typed(raw: DataFrame) -> DataFrame:
         elif isinstance(dtype, T.DoubleType):
             c = c.try_cast("double")
         elif isinstance(dtype, T.TimestampNTZType):
-            c = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+            c = parse_datetime(c)
         cols.append(c.alias(header))
     return raw.select("file_path", "line_no", "n_columns", *cols)
 
