@@ -56,26 +56,39 @@ def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.7
                     bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs (key_a < key_b) whose word sets have Jaccard >= ``threshold``.
 
+    Documents with identical word sets are collapsed first, so a large group
+    of copies costs one signature; LSH then runs over the distinct sets.
     Candidates share one band of the signature; with 20 bands of 5 rows a pair
     at Jaccard 0.9 is missed with probability below 1e-7, while a pair at 0.05
     becomes a candidate with probability about 6e-6.  Every candidate is
-    verified with its exact Jaccard similarity."""
-    d = docs.select(F.col(key).alias("k"), word_set(F.col(text)).alias("w")).where(F.size("w") > 0)
-    # Word sets are used three times below; keep them once in the shared folder.
-    checkpoint_root(d.sparkSession)
-    d = d.checkpoint(eager=True)
-    sig = signatures(d, bands, rows)
+    verified with its exact Jaccard similarity; only then are the sets
+    expanded back into key pairs, which is the output itself."""
+    d = docs.select(F.col(key).alias("doc"), F.array_sort(word_set(F.col(text))).alias("w")) \
+        .where(F.size("w") > 0).withColumn("k", F.sha2(F.array_join("w", "\u0001"), 256))
+    members = d.select("k", "doc")
+    sets = d.groupBy("k").agg(F.first("w").alias("w"))
+    # Distinct word sets are used three times below; keep them once in the shared folder.
+    checkpoint_root(sets.sparkSession)
+    sets = sets.checkpoint(eager=True)
+    sig = signatures(sets, bands, rows)
     banded = sig.select("k", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                                       lambda j: F.xxhash64(F.slice("sig", j * rows + 1, rows))))
                         .alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                   & (F.col("a.k") < F.col("b.k"))).select(F.col("a.k").alias("ka"), F.col("b.k").alias("kb")).distinct()
-    wa = d.select(F.col("k").alias("ka"), F.col("w").alias("wa"))
-    wb = d.select(F.col("k").alias("kb"), F.col("w").alias("wb"))
-    j = cand.join(wa, "ka").join(wb, "kb")
+    wa = sets.select(F.col("k").alias("ka"), F.col("w").alias("wa"))
+    wb = sets.select(F.col("k").alias("kb"), F.col("w").alias("wb"))
     sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
-    return j.select("ka", "kb", sim.alias("similarity")).where(F.col("similarity") >= threshold)
+    similar = cand.join(wa, "ka").join(wb, "kb").select("ka", "kb", sim.alias("similarity")) \
+        .where(F.col("similarity") >= threshold)
+    across = similar.join(members.select(F.col("k").alias("ka"), F.col("doc").alias("da")), "ka") \
+        .join(members.select(F.col("k").alias("kb"), F.col("doc").alias("db")), "kb") \
+        .select(F.least("da", "db").alias("ka"), F.greatest("da", "db").alias("kb"), "similarity")
+    same = members.alias("m1").join(members.alias("m2"), (F.col("m1.k") == F.col("m2.k"))
+                                    & (F.col("m1.doc") < F.col("m2.doc"))) \
+        .select(F.col("m1.doc").alias("ka"), F.col("m2.doc").alias("kb"), F.lit(1.0).alias("similarity"))
+    return across.unionByName(same)
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFrame:

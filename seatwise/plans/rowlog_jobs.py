@@ -318,6 +318,7 @@ def frequent_organizers(spark: SparkSession, root: str, share: float = 0.01) ->
     rep = rowlog.repaired(cur.withColumn("location", F.col("raw_location")))
     org = rep.select(normalize_ws("organizer").alias("organizer")).where(F.col("organizer").isNotNull())
     counts = org.groupBy("organizer").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    return counts.join(F.broadcast(total), F.col("n") >= F.col("total") * share, "inner") \
+    # One number: how many current listings have an organizer at all.
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= F.lit(total * share)) \
         .select("organizer", F.col("n").cast("double").alias("approx_listings"))
