@@ -66,3 +66,31 @@ def test_row_log_csv_files(spark, sf001):
     for path, _, content in files:
         name = path.split("file_name=")[1].split("/")[0]
         assert content == rendered[name]
+
+
+def test_file_readers(spark, sf001):
+    """Published CSV files and saved pages read back from plain files."""
+    from seatwise.sources import files
+
+    out = tempfile.mkdtemp(prefix="seatwise-files-")
+    snapshot_jobs.publish_row_log_results(spark, sf001, out)
+    saved = files.read_result_files(spark, os.path.join(out, "city_slug=*", "file_name=*", "*.txt"))
+    back = snapshots.load(saved)
+    from seatwise.plans import rowlog_jobs
+    want = {(r.url, r["rank"]) for r in rowlog_jobs.rank_row_log(spark, sf001).collect()}
+    assert {(r.url, r.peringkat_peluang) for r in back.collect()} == want
+
+    pages = tempfile.mkdtemp(prefix="seatwise-pages-")
+    caps = spark.read.parquet(os.path.join(sf001, "captures.parquet")).where("kind = 'list' AND html IS NOT NULL") \
+        .orderBy("capture_id").limit(2).collect()
+    for i, c in enumerate(caps):
+        with open(os.path.join(pages, f"page-{i + 1}.html"), "w", encoding="utf-8") as f:
+            f.write(c.html)
+    read = files.read_page_files(spark, pages, "made-up-run")
+    from seatwise.operators import pages as P
+    from seatwise.schema import CAPTURES
+    links = P.detail_links(read).collect()
+    assert sorted({r.page_no for r in read.collect()}) == [1, 2]
+    want_links = [len(P.detail_links(spark.createDataFrame([(1, "r", "list", None, 1, None, None, c.html, None, None)],
+                                                           CAPTURES)).collect()) for c in caps]
+    assert len(links) == sum(want_links) > 0
