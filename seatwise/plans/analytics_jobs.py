@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seatwise import profile
 from seatwise.functions.text import casefold, normalize_ws
 from seatwise.functions.time import epoch_days
+from seatwise.session import checkpoint_root
 from seatwise.operators import rowlog, similarity
 from seatwise.plans.rowlog_jobs import ORGANIZER_INPUTS, current, sightings
 
@@ -49,39 +50,61 @@ def _text_features(df: DataFrame) -> DataFrame:
     return df.withColumn("text", F.lower(text))
 
 
-def band_from_text(spark: SparkSession, root: str, num_features: int = 1 << 16) -> DataFrame:
-    """Predict each current listing's competition band from its text fields.
+def band_from_text(spark: SparkSession, root: str, num_features: int = 1 << 14) -> DataFrame:
+    """Predict each current listing's competition band from what a listing
+    shows besides its applicant count: its text fields, seats, workdays and
+    education levels.
 
-    A TF-IDF + multinomial logistic regression pipeline is trained on listings
-    with a known band (a deterministic 80% of URLs) and scores every current
-    listing, including those whose counts are missing; ``split`` tells which
-    rows were held out."""
+    Listings with a known band and a deterministic 80% of URLs train a
+    multinomial logistic regression on TF-IDF text plus numeric features; the
+    regularisation is chosen by log-loss on a validation part of the training
+    rows.  Every current listing is scored, including those whose counts are
+    missing.  Output: the band, the predicted band, its probability, the
+    probability of every band, and whether the row was held out."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-    cur = _text_features(current(spark, root))
-    cur = cur.withColumn("split", F.when(F.pmod(F.xxhash64("url"), F.lit(10)) < 8, "train").otherwise("test"))
-    labelled = cur.where(F.col("band").isNotNull())
-    indexer = StringIndexer(inputCol="band", outputCol="label").fit(labelled)
-    pipe = Pipeline(stages=[
+    cur = _text_features(current(spark, root, ORGANIZER_INPUTS + ["description", "skills", "workdays"]))
+    cur = cur.withColumns({
+        "split": F.when(F.pmod(F.xxhash64("url"), F.lit(10)) < 8, "train").otherwise("test"),
+        "log_seats": F.log1p(F.coalesce(F.col("quota"), F.lit(0)).cast("double")),
+        "no_seats": F.col("quota").isNull().cast("double"),
+        "days": F.coalesce(F.col("workdays"), F.lit(0)).cast("double"),
+        "levels": F.size(F.filter(F.split(F.coalesce("education", F.lit("")), ","),
+                                  lambda x: F.trim(x) != "")).cast("double"),
+    })
+    # Every optimiser step scans its input: keep the listings once in the
+    # shared checkpoint folder instead of recomputing them per step.
+    checkpoint_root(spark)
+    cur = cur.select("url", "band", "split", "text", "log_seats", "no_seats", "days", "levels").checkpoint(eager=True)
+    train = cur.where((F.col("split") == "train") & F.col("band").isNotNull())
+    indexer = StringIndexer(inputCol="band", outputCol="label").fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    features = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        indexer,
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    train = labelled.where(F.col("split") == "train")
-    model = pipe.fit(train)
-    prepared = cur
-    for stage in model.stages[:3]:
-        prepared = stage.transform(prepared)
-    pred = model.stages[-1].transform(prepared)
-    pred = IndexToString(inputCol="prediction", outputCol="predicted_band",
-                         labels=indexer.labels).transform(pred)
-    return pred.select("url", "band", "predicted_band",
-                       F.array_max(vector_to_array("probability")).alias("confidence"), "split")
+        IDF(inputCol="tf", outputCol="text_features"),
+        VectorAssembler(inputCols=["text_features", "log_seats", "no_seats", "days", "levels"],
+                        outputCol="features"),
+    ]).fit(train)
+    # L1 keeps the few informative words out of thousands of hashed ones.
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.05, 0.5]).addGrid(lr.elasticNetParam, [0.0, 1.0]).build()
+    prepared = indexer.transform(features.transform(train)).select("features", "label").checkpoint(eager=True)
+    tuned = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=11, parallelism=4,
+                                 evaluator=MulticlassClassificationEvaluator(metricName="logLoss")).fit(prepared)
+    pred = tuned.bestModel.transform(features.transform(cur))
+    labels = F.array(*[F.lit(x) for x in indexer.labels])
+    probs = vector_to_array("probability")
+    return pred.select(
+        "url", "band",
+        F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted_band"),
+        F.array_max(probs).alias("confidence"),
+        F.map_from_arrays(labels, probs).alias("band_probabilities"),
+        "split")
 
 
 def applicant_forecast(spark: SparkSession, root: str, days_ahead: float = 30.0) -> DataFrame:
