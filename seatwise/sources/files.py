@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise import schema
+from seatwise.operators.ordering import number_within
 from seatwise.session import ship_package
 from seatwise.sources.tables import spread
 
@@ -23,8 +24,9 @@ def read_page_files(spark: SparkSession, path: str, run_id: str, kind: str = "li
     raw = spark.read.text(path, wholetext=True) \
         .select("value", F.col("_metadata.file_path").alias("file_path"),
                 F.col("_metadata.file_modification_time").alias("mtime"))
-    name = F.regexp_extract("file_path", "([^/]+)$", 1)
-    page_no = F.dense_rank().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(name))
+    raw = raw.withColumn("name", F.regexp_extract("file_path", "([^/]+)$", 1))
+    raw = number_within(raw, [], [F.col("name").asc(), F.col("file_path").asc()], "page_no")
+    page_no = F.col("page_no")
     body = F.col("value")
     out = raw.select(
         F.xxhash64("file_path").alias("capture_id"), F.lit(run_id).alias("run_id"), F.lit(kind).alias("kind"),
