@@ -139,7 +139,12 @@ def card_fields(links: DataFrame) -> DataFrame:
 
 def parse_cards(captures: DataFrame, stamps: DataFrame) -> DataFrame:
     """One card per (results page, canonical listing URL): its first link."""
-    links = canonical_links(detail_links(captures)).where(F.col("url").isNotNull())
+    return cards_from_links(canonical_links(detail_links(captures)), stamps)
+
+
+def cards_from_links(links: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Card fields from canonicalised links (see :func:`parse_cards`)."""
+    links = links.where(F.col("url").isNotNull())
     first = F.min_by(F.struct("pos", "page_no", "run_id", "card_text"), F.col("pos"))
     links = links.groupBy("capture_id", "url").agg(first.alias("_l")).select(
         "capture_id", "url", "_l.pos", "_l.page_no", "_l.run_id", "_l.card_text")
@@ -149,12 +154,21 @@ def parse_cards(captures: DataFrame, stamps: DataFrame) -> DataFrame:
                                      "days_off")
 
 
+def detail_pages(captures: DataFrame) -> DataFrame:
+    """Listing-page captures with their text and heading; HTML dropped."""
+    return captures.where(F.col("kind") == "detail").select(
+        "capture_id", "run_id", "url", "attempt", "error", page_text_expr().alias("page_text"),
+        _heading(F.col("html")).alias("title"))
+
+
 def parse_details(captures: DataFrame, stamps: DataFrame) -> DataFrame:
     """One typed record per captured listing page with text."""
-    d = captures.where(F.col("kind") == "detail").select(
-        "capture_id", "run_id", "url", "attempt", page_text_expr().alias("page_text"),
-        _heading(F.col("html")).alias("title"))
-    d = d.where(F.col("page_text").isNotNull())
+    return details_from_pages(detail_pages(captures), stamps)
+
+
+def details_from_pages(pages: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Typed listing-page records from :func:`detail_pages` rows."""
+    d = pages.where(F.col("page_text").isNotNull())
     d = d.join(stamps.select("run_id", "search_city"), "run_id", "left")
     d = sections(counts(d.withColumn("kind", F.lit("detail"))))
     d = locations(d)

@@ -28,9 +28,15 @@ def union_pages(cards: DataFrame) -> DataFrame:
 
 
 def attempt_rows(captures: DataFrame, rules: profile.CrawlRules = profile.CURRENT) -> DataFrame:
-    """Detail fetch attempts with their canonical URL and whether each succeeded."""
-    d = captures.where((F.col("kind") == "detail") & (F.col("attempt") <= rules.max_attempts))
-    text_ok = page_text_expr().isNotNull() if rules.empty_body_fails else F.lit(True)
+    """Detail fetch attempts with their canonical URL and whether each succeeded.
+
+    Accepts raw captures or :func:`seatwise.operators.pages.detail_pages` rows."""
+    if "page_text" in captures.columns:
+        d, text = captures.where(F.col("attempt") <= rules.max_attempts), F.col("page_text")
+    else:
+        d = captures.where((F.col("kind") == "detail") & (F.col("attempt") <= rules.max_attempts))
+        text = page_text_expr()
+    text_ok = text.isNotNull() if rules.empty_body_fails else F.lit(True)
     return d.select("capture_id", "run_id", canonical_url("url").alias("url"), "attempt", "error",
                     (F.col("error").isNull() & text_ok).alias("ok"))
 

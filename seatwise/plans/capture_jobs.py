@@ -54,7 +54,11 @@ class Crawl:
 
     @property
     def parsed_cards(self):
-        return self._get("parsed_cards", lambda: self._saved(pages.parse_cards(self.captures, self.stamps)))
+        return self._get("parsed_cards", lambda: self._saved(pages.cards_from_links(self.links, self.stamps)))
+
+    @property
+    def detail_pages(self):
+        return self._get("detail_pages", lambda: self._saved(pages.detail_pages(self.captures)))
 
     @property
     def cards(self):
@@ -62,11 +66,11 @@ class Crawl:
 
     @property
     def outcomes(self):
-        return self._get("outcomes", lambda: self._saved(reconcile.resolve_attempts(self.captures, self.rules)))
+        return self._get("outcomes", lambda: self._saved(reconcile.resolve_attempts(self.detail_pages, self.rules)))
 
     @property
     def details(self):
-        return self._get("details", lambda: self._saved(pages.parse_details(self.captures, self.stamps)))
+        return self._get("details", lambda: self._saved(pages.details_from_pages(self.detail_pages, self.stamps)))
 
     @property
     def totals(self):
