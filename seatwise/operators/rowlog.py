@@ -34,12 +34,12 @@ def final_records(rows: DataFrame, keep_last: bool = True) -> DataFrame:
 def run_stamps(runs: DataFrame, searches: DataFrame) -> DataFrame:
     """Per run: its search's city and city id as configured, and its timestamp.
 
-    ``searches`` is the fixed configuration table (a few hundred rows), so it is
-    broadcast; runs grow with the data and are never broadcast by hand."""
+    Neither side is broadcast by hand: the searches configuration is small and
+    Spark broadcasts it by its measured size, while runs grow with the data."""
     s = searches.select("search_id", F.col("city").alias("search_city"),
                         F.col("city_id").alias("search_city_id"))
     return (runs.select("run_id", "search_id", "scraped_at")
-            .join(F.broadcast(s), "search_id", "left")
+            .join(s, "search_id", "left")
             .select("run_id", "search_id", "search_city", "search_city_id",
                     to_second("scraped_at").alias("scraped_at")))
 

@@ -82,7 +82,8 @@ def match(listings: DataFrame, searches: DataFrame) -> DataFrame:
     """(search, listing) pairs: same city, education level accepted, any programme.
 
     ``listings`` carry repaired ``location``, ``level_list`` and ``program_list``.
-    Searches are the bounded configuration table and are broadcast."""
+    The join on the folded city is left to Spark, which broadcasts the small
+    searches side by its measured size."""
     s = validate(searches).where("valid").select(
         "search_id", fold("city").alias("_city"),
         F.when(F.col("education").isNotNull(), fold(F.col("education")["label"])).alias("_level"),
@@ -91,7 +92,7 @@ def match(listings: DataFrame, searches: DataFrame) -> DataFrame:
     l = listings.select("url", "run_id", fold("location").alias("_city"),
                         F.transform("level_list", lambda x: fold(x)).alias("_levels"),
                         F.transform("program_list", lambda x: fold(x)).alias("_plist"))
-    j = l.join(F.broadcast(s), "_city")
+    j = l.join(s, "_city")
     ok_level = ~F.col("_has_level") | F.coalesce(F.array_contains("_levels", F.col("_level")), F.lit(False))
     ok_prog = F.arrays_overlap("_progs", "_plist")
     return j.where(ok_level & F.coalesce(ok_prog, F.lit(False))).select("search_id", "url", "run_id")
