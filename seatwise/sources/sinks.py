@@ -44,14 +44,21 @@ def render_csv(ranked: DataFrame, layout: list[str] = schema.LAYOUT_CURRENT) ->
 
 
 def write_csv_files(rendered: DataFrame, out_dir: str) -> None:
-    """Write each run's CSV as one file under its city slug folder.
+    """Write each run's CSV as one file under its city slug folder, replacing
+    only the files of the runs written (dynamic partition overwrite).
 
     The text writer adds the final line end, so it is cut from the value."""
     body = F.expr("substring(csv, 1, length(csv) - 1)")
-    (rendered.select("city_slug", "file_name", body.alias("value"))
-     .repartition("city_slug", "file_name")
-     .write.mode("overwrite").option("lineSep", "\n")
-     .partitionBy("city_slug", "file_name").text(out_dir))
+    spark = rendered.sparkSession
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (rendered.select("city_slug", "file_name", body.alias("value"))
+         .repartition("city_slug", "file_name")
+         .write.mode("overwrite").option("lineSep", "\n")
+         .partitionBy("city_slug", "file_name").text(out_dir))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
 def write_partitions(df: DataFrame, table_dir: str, partition_cols: list[str]) -> None:
