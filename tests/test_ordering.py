@@ -71,3 +71,21 @@ def test_prefix_within_small_blocks(spark):
         got = {(r.g, r.step): r.out for r in prefix_within(df, ["g"], "step", "v", "out", op=op, block=4).collect()}
         for g, s, _ in rows:
             assert got[(g, s)] == fold([v for gg, ss, v in rows if gg == g and ss <= s])
+
+
+def test_rankings_do_not_depend_on_partitioning(spark, data_root, monkeypatch):
+    from seatwise.plans import capture_jobs, rowlog_jobs
+
+    root = f"{data_root}/sf0.1"
+    jobs_ = [(rowlog_jobs.rank_row_log, ["run_id", "url", "rank"]),
+             (capture_jobs.union_pages, ["run_id", "url", "seq"])]
+    base = {j.__name__: sorted(tuple(r) for r in j(spark, root).select(*c).collect()) for j, c in jobs_}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, single_task_rows in ((1, ordering.SINGLE_TASK_ROWS), (16, 10)):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
+            for j, c in jobs_:
+                assert sorted(tuple(r) for r in j(spark, root).select(*c).collect()) == base[j.__name__]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
