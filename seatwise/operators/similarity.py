@@ -91,16 +91,17 @@ def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.7
     return across.unionByName(same)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of a bipartite (node, group) graph by min-label propagation.
 
     ``edges`` has columns node and group: every group links all its nodes.
     Returns (node, component) with component the smallest node of the component.
-    Groups are never expanded into pairs; each round is two aggregations."""
-    spark = edges.sparkSession
+    Groups are never expanded into pairs; each round is two aggregations.
+    Rounds continue until no label changes, which happens after at most the
+    component's diameter in rounds, so long chains are followed to the end."""
     edges = edges.select("node", "group").distinct()
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for i in range(max_iterations):
+    while True:
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         new = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("label"))
         new = new.join(labels.withColumnRenamed("label", "old"), "node") \
@@ -109,6 +110,4 @@ def connected_components(edges: DataFrame, max_iterations: int = 50) -> DataFram
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("node", "label")
         if changed == 0:
-            break
-    _ = spark
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
