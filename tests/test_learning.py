@@ -1,4 +1,4 @@
-"""Band prediction is judged on held-out listings; forecasts against a
+"""Band prediction is evaluated on held-out listings; forecasts against a
 per-listing least-squares fit computed with NumPy."""
 
 import collections
