@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.shingles import mix, shingle_sets, super_min_hash
-from seatwise.llm.work_tables import stored
+from seatwise.llm.work_tables import stored, with_keys
 from seatwise.operators.components import connected_components
 from seatwise.session import ship_package
 
@@ -27,9 +27,9 @@ from seatwise.session import ship_package
 CELLS, BANDS, BAND = 256, 32, 4
 #: Bits kept of each cell to estimate a similarity before looking at the sets.
 SKETCH_WORDS = CELLS * 8 // 64
-#: Estimates have a standard deviation of about 0.017; pairs this far below the
+#: Estimates have a standard deviation of about 0.0175; pairs this far below the
 #: wanted similarity are left out of the second pass.
-SLACK = 0.08
+SLACK = 0.075
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -74,7 +74,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             out.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(out, pa.bool_())
 
-    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(with_keys(docs.select("doc_id", "text"), stored(wanted, "wanted"), "doc_id").dropDuplicates(["doc_id"])
                   .mapInArrow(gather, "doc_id long, items binary"), "shingle-sets")
     a, b = (sets.select(F.col("doc_id").alias(k), F.col("items").alias(f"items_{k}")) for k in "ab")
     return pairs.select("a", "b").join(a, "a").join(b, "b").where(similar("items_a", "items_b")).select("a", "b")
@@ -93,7 +93,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = signed.where("size > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     members = signed.select("doc_id", "size", "set_id")
     heads = signed.join(classes.select("doc_id"), "doc_id", "left_semi").where("size > 0").dropDuplicates(["doc_id"])
-    buckets = stored(heads.select("doc_id", F.explode("bands").alias("bucket")), "buckets")
+    buckets = stored(heads.select("doc_id", F.posexplode("bands").alias("band", "bucket")), "buckets")
     # Each bucket compares its members with one of them, another one in each bucket.
     first = buckets.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("other"), F.count("*").alias("n")).where("n > 1")
     pairs = buckets.join(first, "bucket").where("doc_id != other") \
@@ -103,11 +103,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labelled = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = labelled.join(mixed.select("bucket"), "bucket").join(heads.select("doc_id", "size", "sketch"), "doc_id")
-    one, two = (apart.select("bucket", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "size", "sketch")]) for k in "ab")
-    unlike = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    likely = (unlike <= int(CELLS * 4 * (1 - percent / 100 + SLACK))) \
-        & (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
+    apart = labelled.join(mixed.select("bucket"), "bucket").join(heads.select("doc_id", "size", "sketch", "bands"), "doc_id")
+    side = lambda k: apart.select("bucket", "band", *[F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "size", "bands")],
+                                  *[F.coalesce(F.get("sketch", F.lit(i)), F.lit(0)).alias(f"sketch{i}_{k}") for i in range(SKETCH_WORDS)])
+    one, two = side("a"), side("b")
+    unlike = sum((F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    likely = (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent) \
+        & (unlike <= int(CELLS * 4 * (1 - percent / 100 + SLACK)))
+    # A pair may share many buckets; it comes up in the first of them only.
+    likely &= F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) == one.band + 1
     rest = one.join(two, (one.bucket == two.bucket) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & likely) \
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     more = confirmed(stored(rest, "second-pairs"), docs, words, percent)
