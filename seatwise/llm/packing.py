@@ -21,8 +21,8 @@ from seatwise.llm.byte_bpe import rank_file
 from seatwise.llm.work_tables import stored
 from seatwise.session import ship_package
 
-MOST_WORDS = 700_000
-BLOCK_BYTES = 16 << 20
+#: Words that a task remembers, and the bytes of ids that it hands on at a time.
+MOST_WORDS, BLOCK_BYTES = 400_000, 4 << 20
 #: Separators that end a word for Python but not for the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -40,7 +40,7 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
@@ -74,9 +74,10 @@ def tokenize(docs: DataFrame, end: int, name: str, folder: str | None) -> DataFr
                 return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                                                   ["part", "before", "doc_id", "ids"])
 
-            for part, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for part, doc, text in zip(*batch.columns):
+                text = text.as_py()
                 ids = (encode(text) if text else b"") + last
-                rows.append((part, before, doc, ids))
+                rows.append((part.as_py(), before, doc.as_py(), ids))
                 before += len(ids) // 4
                 held += len(ids)
                 if held > BLOCK_BYTES:
