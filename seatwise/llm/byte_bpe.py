@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: How the .tiktoken rank files expect a text to be split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and remembered pieces are dropped and built anew beyond these counts.
-MOST_STATES, MOST_PIECES = 250_000, 800_000
+MOST_STATES, MOST_PIECES = 250_000, 250_000
 
 #: The same split for the faster standard module, right unless a text holds a
 #: number outside the decimal digits or a separator that only Python takes for space.
@@ -49,10 +49,9 @@ class Transducer:
             for end in range(1, len(t)):
                 self.longer.setdefault(t[:end], []).append(i)
         self.starts = set(ranks).union(self.longer)
-        self.open: dict[tuple[int, bytes], bool] = {}
         self.token = {i: t for t, i in ranks.items()}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -85,10 +84,7 @@ class Transducer:
         longer = self.longer.get(since, ())
         if len(longer) > 8:
             return True
-        key = (before, since)
-        if key not in self.open:
-            self.open[key] = any(before < 0 or self.follows(before, t) for t in longer)
-        return self.open[key]
+        return before < 0 and len(longer) > 0 or any(self.follows(before, t) for t in longer)
 
     def follows(self, before: int, token: int) -> bool:
         """Whether merging leaves the two tokens side by side as they are.
@@ -97,7 +93,7 @@ class Transducer:
         touch: had these parts been joined earlier than the merge just taken
         back, the tokens would not have come about.  Of equal ranks the left
         one merges first."""
-        key = (before, token)
+        key = before << 32 | token
         if key not in self.fits:
             left, right, until, fits = before, token, 1 << 40, True
             while fits:
