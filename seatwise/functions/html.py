@@ -143,9 +143,10 @@ class _TextOnly(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "body" and "head" in self.hidden:
             self.hidden = [t for t in self.hidden if t != "head"]
-        if tag in ("head", "script", "style") and tag not in VOID:
+        if tag in ("head", "script", "style"):
             self.hidden.append(tag)
-        self.parts.append(" ")
+        if tag not in ("script", "style"):  # removed as if they had never been there
+            self.parts.append(" ")
 
     def handle_startendtag(self, tag, attrs):
         self.parts.append(" ")
@@ -155,7 +156,8 @@ class _TextOnly(HTMLParser):
             while self.hidden:
                 if self.hidden.pop() == tag:
                     break
-        self.parts.append(" ")
+        if tag not in ("script", "style"):
+            self.parts.append(" ")
 
     def handle_data(self, data):
         if not self.hidden:

@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from seatwise.session import checkpoint_root
 
 _LOCAL_BITS = 33
-BROADCAST_ROWS = 1_000_000
-# Largest group a single task may sort on its own (rows).
-SINGLE_TASK_ROWS = 2_000_000
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -38,20 +35,9 @@ def number_within(df: DataFrame, group: list[str], order: list[Column], out: str
     ``order`` must make a total order within a group (end with a unique
     tie-breaker) so the numbering is deterministic across task retries.
 
-    Group sizes are counted first (a partial aggregation).  When the largest
-    group is at most ``SINGLE_TASK_ROWS`` a plain window is used; otherwise the
-    range-partitioned path spreads the big groups over many tasks.
+    Rows are sorted by range over all groups, so a large group is spread over
+    many tasks (see the module doc).
     """
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
-    return number_within_ranges(df, group, order, out, partitions)
-
-
-def number_within_ranges(df: DataFrame, group: list[str], order: list[Column], out: str = "rank",
-                         partitions: int | None = None) -> DataFrame:
-    """The range-partitioned numbering used for large groups (see the module doc)."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,10 +54,6 @@ def number_within_ranges(df: DataFrame, group: list[str], order: list[Column], o
                                                    F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # The offset table has at most (ranges + groups) rows; broadcast it only when
-    # that count is known to be small, otherwise join by shuffle.
-    if blocks.count() <= BROADCAST_ROWS:
-        blocks = F.broadcast(blocks)
     b = blocks.alias("b")
     t = tagged.alias("t")
     on = _null_safe_on(t, b, ["_part", *group])

@@ -16,7 +16,7 @@ def validation_errors() -> Column:
     """Every rule a search breaks, in rule order."""
     city, cid, progs = F.col("city"), F.col("city_id"), F.col("programs")
     blank = city.isNull() | (F.regexp_replace(city, WHITESPACE_RUN, "") == "")
-    bad_id = ~F.coalesce(cid.rlike("^" + UUID_RE + "$"), F.lit(False))
+    bad_id = ~F.coalesce(cid.rlike(r"\A" + UUID_RE + r"\z"), F.lit(False))
     empty = progs.isNull() | (F.size(progs) == 0)
     incomplete = F.coalesce(F.exists(progs, lambda p: p["id"].isNull() | (p["id"] == "")
                                      | p["label"].isNull() | (p["label"] == "")), F.lit(False))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions.text import casefold
+from seatwise.operators.components import connected_components
 from seatwise.session import checkpoint_root
 
 _PRIME = (1 << 31) - 1
@@ -91,23 +92,10 @@ def near_duplicates(docs: DataFrame, key: str, text: str, threshold: float = 0.7
     return across.unionByName(same)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Components of a bipartite (node, group) graph by min-label propagation.
-
-    ``edges`` has columns node and group: every group links all its nodes.
-    Returns (node, component) with component the smallest node of the component.
-    Groups are never expanded into pairs; each round is two aggregations.
-    Rounds continue until no label changes, which happens after at most the
-    component's diameter in rounds, so long chains are followed to the end."""
-    edges = edges.select("node", "group").distinct()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    while True:
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        new = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("label"))
-        new = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .select("node", F.least("label", "old").alias("label"), "old")
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+def grouped_components(edges: DataFrame) -> DataFrame:
+    """(node, component) where every group of ``edges`` (node, group) links all its nodes.
+
+    A group links its nodes through its smallest one, never pair by pair.
+    Nodes that share no group with another are left out."""
+    centre = edges.groupBy("group").agg(F.min("node").alias("centre"))
+    return connected_components(edges.join(centre, "group"), "node", "centre")

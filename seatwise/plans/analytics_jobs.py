@@ -32,12 +32,12 @@ def repost_clusters(spark: SparkSession, root: str) -> DataFrame:
     d = normalize_ws("description")
     key2 = F.when(F.col("organizer").isNotNull() & d.isNotNull(),
                   F.to_json(F.struct(F.lit(2).alias("k"), F.col("organizer").alias("o"), d.alias("d"))))
-    keys = rep.select(F.col("url").alias("node"), F.explode(F.array(key1, key2)).alias("group")) \
-        .where(F.col("group").isNotNull())
+    keys = rep.select(F.col("url").alias("node"), F.explode(F.array(key1, key2)).alias("key")) \
+        .where(F.col("key").isNotNull()).select("node", F.sha2("key", 256).alias("group"))
     # Only keys shared by two or more URLs can link anything.
     shared = keys.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("group")
     edges = keys.join(shared, "group")
-    comp = similarity.connected_components(edges)
+    comp = similarity.grouped_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").where(F.col("size") >= 2) \
         .select(F.col("node").alias("url"), F.col("component").alias("cluster"), "size")

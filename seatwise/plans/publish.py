@@ -32,7 +32,7 @@ def _with_partition_keys(df: DataFrame) -> DataFrame:
 
 def publish_strict_ranking(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write published runs as CSV files and as a table partitioned by city slug
-    and run time (replacing only those runs), and an audit row for every run.
+    run time and run (replacing only those runs), and an audit row for every run.
     Short, over and empty runs are withheld; the job does not fail for them."""
     c = capture_jobs.Crawl(spark, root)
     ranked = _once(c.ranked().select(*capture_jobs.rowlog.RESULT_COLUMNS))
@@ -40,7 +40,7 @@ def publish_strict_ranking(spark: SparkSession, root: str, out_dir: str) -> Data
     published = ranked.join(audit_rows.where("published").select("run_id"), "run_id", "left_semi")
     sinks.write_csv_files(sinks.render_csv(published), os.path.join(out_dir, "csv"))
     sinks.write_partitions(_with_partition_keys(published), os.path.join(out_dir, "results"),
-                           ["city_slug", "run_time"])
+                           ["city_slug", "run_time", "run_id"])
     audit_rows.write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
     return audit_rows
 

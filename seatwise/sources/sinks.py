@@ -16,6 +16,10 @@ def csv_field(c: Column, dtype) -> Column:
     """One CSV field: null empty; quoted with inner quotes doubled when needed."""
     if isinstance(dtype, T.TimestampNTZType):
         s = format_datetime(c)
+    elif isinstance(dtype, T.DoubleType):
+        # Plain digits also from ten million on, where a cast writes an exponent.
+        plain = F.regexp_replace(c.cast("decimal(38,6)").cast("string"), r"(\.\d+?)0+$", "$1")
+        s = F.when(F.abs(c) >= 1e7, plain).otherwise(c.cast("string"))
     else:
         s = c.cast("string")
     needs = s.rlike("[,\"\r\n]")
@@ -44,30 +48,19 @@ def render_csv(ranked: DataFrame, layout: list[str] = schema.LAYOUT_CURRENT) ->
 
 
 def write_csv_files(rendered: DataFrame, out_dir: str) -> None:
-    """Write each run's CSV as one file under its city slug folder, replacing
-    only the files of the runs written (dynamic partition overwrite).
+    """Write each run's CSV into a folder of its own below its city slug, replacing
+    only those of the runs written; runs of one city and second stay apart.
 
     The text writer adds the final line end, so it is cut from the value."""
     body = F.expr("substring(csv, 1, length(csv) - 1)")
-    spark = rendered.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rendered.select("city_slug", "file_name", body.alias("value"))
-         .repartition("city_slug", "file_name")
-         .write.mode("overwrite").option("lineSep", "\n")
-         .partitionBy("city_slug", "file_name").text(out_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    (rendered.select("city_slug", "run_id", "file_name", body.alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+     .partitionBy("city_slug", "run_id", "file_name").text(out_dir))
 
 
 def write_partitions(df: DataFrame, table_dir: str, partition_cols: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite); other
-    partitions, and readers of them, are untouched."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    partitions, and readers of them, are untouched.  Rows of a partition are
+    brought together, but a large one is spread over several tasks."""
+    df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_cols).parquet(table_dir)

@@ -28,10 +28,14 @@ KNOWN_HEADERS = {tuple(v) for v in schema.LAYOUTS.values()}
 
 
 def _parse_batches(batches):
+    csv.field_size_limit(1 << 31)  # a long description is no reason to stop
     names = [f.name for f in RAW_SCHEMA.fields]
     for pdf in batches:
         out = []
         for path, content in zip(pdf["file_path"], pdf["content"]):
+            if content is None:
+                out.append(dict.fromkeys(names) | {"file_path": path, "line_no": 0, "n_columns": 0, "problem": "no_content"})
+                continue
             text = content[1:] if content.startswith("﻿") else content
             reader = csv.reader(io.StringIO(text, newline=""))
             header = next(reader, None)
@@ -79,6 +83,6 @@ def load(saved_files: DataFrame) -> DataFrame:
 
 
 def quarantine(saved_files: DataFrame) -> DataFrame:
-    """Records of unknown layouts or with a wrong field count."""
+    """Records of unknown layouts or with a wrong field count, and files without content."""
     return parse_files(saved_files).where(F.col("problem").isNotNull()) \
         .select("file_path", "line_no", "problem")

@@ -12,26 +12,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry whole pages or files and get per-row parsing.
-HEAVY_TABLES = {"captures", "saved_files"}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its declared schema."""
     ship_package(spark)
-    df = spark.read.schema(schema.TABLES[name]).parquet(table_path(root, name))
-    return spread(df) if name in HEAVY_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer splits than there are cores.
-
-    Large inputs come in many splits and are returned untouched (no shuffle);
-    a small file with one row group would otherwise be parsed by one core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(schema.TABLES[name]).parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -43,15 +27,14 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(schema.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_source(root, name))
+    return reader.parquet(stream_source(spark, root, name))
 
 
-def stream_source(root: str, name: str) -> str:
+def stream_source(spark: SparkSession, root: str, name: str) -> str:
     """A landing folder ``root/name/`` when there is one, else the single file
     ``root/name.parquet`` (as a glob, which the file source accepts)."""
-    import os
-
     folder = f"{root.rstrip('/')}/{name}"
-    if os.path.isdir(folder):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return folder
     return f"{root.rstrip('/')}/{name}[.]parquet"

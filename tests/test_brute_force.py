@@ -230,9 +230,9 @@ def test_cross_run_changes(spark, data_root):
 
 def test_connected_components_follow_long_chains(spark):
     """A chain of 60 links (made up) ends in one component."""
-    from seatwise.operators.similarity import connected_components
+    from seatwise.operators.similarity import grouped_components
 
     edges = [(f"n{i:03d}", f"g{i}") for i in range(60)] + [(f"n{i + 1:03d}", f"g{i}") for i in range(60)]
     df = spark.createDataFrame(edges, "node string, group string")
-    comps = {r.node: r.component for r in connected_components(df).collect()}
+    comps = {r.node: r.component for r in grouped_components(df).collect()}
     assert set(comps.values()) == {"n000"} and len(comps) == 61

@@ -4,8 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from seatwise.operators import ordering
-from seatwise.operators.ordering import number_within, number_within_ranges, top_within
+from seatwise.operators.ordering import number_within, top_within
 
 
 def _rows(n=3000, seed=3):
@@ -33,23 +32,22 @@ def test_number_within_matches_brute_force(spark):
     order = [F.col("ratio").asc_nulls_last(), F.col("applicants").asc_nulls_last(), F.col("seq").asc()]
     want = _brute(rows)
     for parts in (1, 3, 16):
-        got = {r.seq: r.rank for r in number_within_ranges(df.repartition(parts), ["g"], order,
-                                                           partitions=parts).collect()}
+        got = {r.seq: r.rank for r in number_within(df.repartition(parts), ["g"], order, partitions=parts).collect()}
         assert got == want
     assert {r.seq: r.rank for r in number_within(df, ["g"], order).collect()} == want
 
 
-def test_number_within_switches_to_ranges_for_big_groups(spark, monkeypatch):
-    rows = _rows(400)
-    df = spark.createDataFrame(rows, "g string, ratio double, applicants long, seq long")
-    order = [F.col("ratio").asc_nulls_last(), F.col("applicants").asc_nulls_last(), F.col("seq").asc()]
-    calls = []
-    real = ordering.number_within_ranges
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 10)
-    monkeypatch.setattr(ordering, "number_within_ranges", lambda *a, **k: calls.append(1) or real(*a, **k))
-    plan = number_within(df, ["g"], order)
-    assert calls == [1]
-    assert {r.seq: r.rank for r in plan.collect()} == _brute(rows)
+def test_a_large_group_is_spread_over_tasks(spark):
+    """A run with most of the rows is numbered 1..n by several tasks."""
+    df = spark.range(20000).select(F.when(F.col("id") % 10 == 0, "small").otherwise("hot").alias("g"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would end in one task
+    try:
+        got = number_within(df, ["g"], [F.col("id").desc()], partitions=8).where("g = 'hot'")
+        hot = got.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+        tasks = got.groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert hot == (1, 18000, 18000) and tasks >= 2
 
 
 def test_top_within(spark):
@@ -73,7 +71,7 @@ def test_prefix_within_small_blocks(spark):
             assert got[(g, s)] == fold([v for gg, ss, v in rows if gg == g and ss <= s])
 
 
-def test_rankings_do_not_depend_on_partitioning(spark, data_root, monkeypatch):
+def test_rankings_do_not_depend_on_partitioning(spark, data_root):
     from seatwise.plans import capture_jobs, rowlog_jobs
 
     root = f"{data_root}/sf0.1"
@@ -82,9 +80,8 @@ def test_rankings_do_not_depend_on_partitioning(spark, data_root, monkeypatch):
     base = {j.__name__: sorted(tuple(r) for r in j(spark, root).select(*c).collect()) for j, c in jobs_}
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
-        for parts, single_task_rows in ((1, ordering.SINGLE_TASK_ROWS), (16, 10)):
+        for parts in (1, 16):
             spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-            monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
             for j, c in jobs_:
                 assert sorted(tuple(r) for r in j(spark, root).select(*c).collect()) == base[j.__name__]
     finally:

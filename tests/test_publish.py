@@ -14,7 +14,7 @@ from tests import crawl_fixture
 
 def _csv_files(spark, folder):
     rows = []
-    for path in glob.glob(os.path.join(folder, "city_slug=*", "file_name=*", "*.txt")):
+    for path in glob.glob(os.path.join(folder, "city_slug=*", "run_id=*", "file_name=*", "*.txt")):
         with open(path, encoding="utf-8", newline="") as f:
             rows.append((path, None, f.read()))
     return spark.createDataFrame(rows, "file_path string, written_at timestamp_ntz, content string")
@@ -74,7 +74,7 @@ def test_file_readers(spark, sf001):
 
     out = tempfile.mkdtemp(prefix="seatwise-files-")
     snapshot_jobs.publish_row_log_results(spark, sf001, out)
-    saved = files.read_result_files(spark, os.path.join(out, "city_slug=*", "file_name=*", "*.txt"))
+    saved = files.read_result_files(spark, os.path.join(out, "city_slug=*", "run_id=*", "file_name=*", "*.txt"))
     back = snapshots.load(saved)
     from seatwise.plans import rowlog_jobs
     want = {(r.url, r["rank"]) for r in rowlog_jobs.rank_row_log(spark, sf001).collect()}
