@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     is its smallest node.  Nulls link nothing; repeated edges and loops are harmless."""
     checkpoint_root(edges.sparkSession)
     links = edges.where(F.col(a) != F.col(b)) \
-        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct()
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct().checkpoint()
     before = None
     while True:
         both = links.union(links.select("parent", "node"))
