@@ -1,6 +1,6 @@
 """Keep one row per key by a sequence column.
 
-Both are hash aggregations with a map-side partial step, so a key repeated
+Both are sort aggregations with a map-side partial step, so a key repeated
 millions of times is reduced inside each map task before any shuffle."""
 
 from __future__ import annotations
