@@ -8,6 +8,7 @@ documents that cross a cut become several pieces.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +23,7 @@ from seatwise.llm.work_tables import stored
 from seatwise.session import ship_package
 
 #: Words that a task remembers, and the bytes of ids that it hands on at a time.
-MOST_WORDS, BLOCK_BYTES = 400_000, 4 << 20
+MOST_WORDS, BLOCK_BYTES = 300_000, 4 << 20
 #: Separators that end a word for Python but not for the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -32,11 +33,8 @@ class WordTokenizer:
 
     Fit for tokenizers that drop white space and never join across it."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -55,8 +53,14 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def _tokenizer(path: str):
+    # Spark gives each task a core; threads below it would only compete and take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 def tokenize(docs: DataFrame, end: int, name: str, folder: str | None) -> DataFrame:
@@ -65,7 +69,8 @@ def tokenize(docs: DataFrame, end: int, name: str, folder: str | None) -> DataFr
     last = np.array([end], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before = _tokenizer(rank_file(name, folder)).encode, 0
+        # The words go with the task: idle workers hold none.
+        encode, before = WordTokenizer(_tokenizer(rank_file(name, folder))).encode, 0
         for batch in batches:
             rows: list[tuple] = []
             held = 0
@@ -101,7 +106,7 @@ def pack(docs: DataFrame, length: int = 4096, end: int = 2, tokenizer: str = "wo
     held = stored(tokenize(docs, end, tokenizer, folder), "token-ids")
     size = F.floor(F.octet_length("ids") / 4)
     totals = held.groupBy("part").agg(F.sum(size).alias("tokens"))
-    # One row for each partition of the input.
+    # One row for each partition of the input: a few megabytes for a hundred thousand of them.
     bases = totals.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("base"))
     total = totals.agg(F.sum("tokens")).first()[0] or 0
     full, cuts, at = total // length, [], total // length * length
@@ -115,7 +120,7 @@ def pack(docs: DataFrame, length: int = 4096, end: int = 2, tokenizer: str = "wo
     none = F.array().cast("array<struct<at:long,size:long,id:long>>")
     tail = F.filter(F.array(*[window(F.lit(a), F.lit(n), F.lit(i)) for a, n, i in cuts]) if cuts else none,
                     lambda w: (w["at"] < F.col("place") + F.col("doc_tokens")) & (w["at"] + w["size"] > F.col("place")))
-    placed = held.join(bases, "part").select("doc_id", "ids", size.alias("doc_tokens"), (F.col("base") + F.col("before")).alias("place")) \
+    placed = held.join(F.broadcast(bases), "part").select("doc_id", "ids", size.alias("doc_tokens"), (F.col("base") + F.col("before")).alias("place")) \
         .withColumns({"first": F.floor(F.col("place") / length), "last": F.floor((F.col("place") + F.col("doc_tokens") - 1) / length)})
     pieces = placed.withColumn("w", F.explode(F.concat(F.coalesce(whole, none), tail)))
     begin = F.greatest(F.col("place"), F.col("w.at"))
