@@ -15,7 +15,7 @@ import pyarrow as pa
 
 #: Texts are hashed together up to about this many bytes, which bounds the
 #: memory of a task; a longer text is hashed on its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240607)
 #: One random odd number per byte; A-Z share those of a-z, white space counts nothing.
