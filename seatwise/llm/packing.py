@@ -23,7 +23,7 @@ from seatwise.llm.work_tables import stored
 from seatwise.session import ship_package
 
 #: Words that a task remembers, and the bytes of ids that it hands on at a time.
-MOST_WORDS, BLOCK_BYTES = 300_000, 4 << 20
+MOST_WORDS, BLOCK_BYTES = 200_000, 4 << 20
 #: Separators that end a word for Python but not for the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.session import scratch_path
@@ -18,27 +18,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back, so that later
     steps neither repeat its work nor depend on the executors that did it."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_keys(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of ``wide`` whose ``key`` occurs in ``keys``.
+def may_be_in(keys: DataFrame, key: str) -> Column:
+    """False only for rows whose ``key`` does not occur in ``keys``; null for null.
 
-    A bitmap of the keys' hashes, of fixed size, drops most other rows before
-    the exact semi-join has to move them."""
+    A bitmap of the keys' hashes, of fixed size, goes to all tasks."""
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     parts = keys.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
     bitmap = np.zeros((FILTER_BITS // 32768 + 2, 4096), dtype=np.uint8)
     for row in parts:
         bitmap[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    held = wide.sparkSession.sparkContext.broadcast(bitmap)
+    held = keys.sparkSession.sparkContext.broadcast(bitmap)
 
     @F.arrow_udf("boolean")
     def maybe(part: pa.Array, bit: pa.Array) -> pa.Array:
         part, bit = part.to_numpy(), bit.to_numpy()
         return pa.array((held.value[part, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool))
 
-    near = wide.where(F.col(key).isNotNull()).where(maybe(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
-    return near.join(keys.select(key), key, "left_semi")
+    return F.when(F.col(key).isNotNull(), maybe(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+
+
+def with_keys(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``wide`` whose ``key`` occurs in ``keys``; most others are
+    dropped before the exact semi-join has to move them."""
+    return wide.where(F.col(key).isNotNull()).where(may_be_in(keys, key)).join(keys.select(key), key, "left_semi")
