@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.llm import language_id, near_duplicates, packing, secret_scan, text_quality
-from seatwise.llm.work_tables import may_be_in, stored
+from seatwise.llm.work_tables import marked, stored
 from seatwise.session import ship_package
 from seatwise.sources.tables import table_path
 
@@ -34,11 +34,11 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     rows = groups.groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
     doubtful = stored(rows.where("not kept or rows > 1"), "copies")
     # Most documents are no copies: they stay where they are, and only the others move.
-    marked = docs.withColumn("_maybe", F.coalesce(may_be_in(doubtful, "doc_id"), F.lit(False)))
-    moved = marked.where("_maybe").select(docs.columns)
+    split = marked(docs, doubtful, "doc_id", "_maybe")
+    moved = split.where("_maybe").select(docs.columns)
     single = moved.join(doubtful.select("doc_id"), "doc_id", "left_anti")
     repeated = moved.join(doubtful.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return marked.where("not _maybe").select(docs.columns).union(single.select(docs.columns)).union(repeated.select(docs.columns))
+    return split.where("not _maybe").select(docs.columns).union(single.select(docs.columns)).union(repeated.select(docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

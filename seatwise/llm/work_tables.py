@@ -3,9 +3,7 @@ that leaves most of a wide table where it is."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.session import scratch_path
@@ -22,27 +20,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def may_be_in(keys: DataFrame, key: str) -> Column:
-    """False only for rows whose ``key`` does not occur in ``keys``; null for null.
+def marked(wide: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:
+    """``wide`` with a column ``mark``, false only where ``key`` does not occur in ``keys``.
 
-    A bitmap of the keys' hashes, of fixed size, goes to all tasks."""
+    A bitmap of the keys' hashes, of fixed size, goes to all tasks.  Null keys get false."""
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    parts = keys.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).collect()
-    bitmap = np.zeros((FILTER_BITS // 32768 + 2, 4096), dtype=np.uint8)
-    for row in parts:
-        bitmap[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    held = keys.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf("boolean")
-    def maybe(part: pa.Array, bit: pa.Array) -> pa.Array:
-        part, bit = part.to_numpy(), bit.to_numpy()
-        return pa.array((held.value[part, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool))
-
-    return F.when(F.col(key).isNotNull(), maybe(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+    parts = keys.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("_part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("_bits"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.col(key).isNotNull() & F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8))) == 1, F.lit(False))
+    return wide.join(F.broadcast(parts), F.bitmap_bucket_number(place) == F.col("_part"), "left") \
+        .withColumn(mark, found).drop("_part", "_bits")
 
 
 def with_keys(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``wide`` whose ``key`` occurs in ``keys``; most others are
     dropped before the exact semi-join has to move them."""
-    return wide.where(F.col(key).isNotNull()).where(may_be_in(keys, key)).join(keys.select(key), key, "left_semi")
+    return marked(wide, keys, key, "_maybe").where("_maybe").drop("_maybe").join(keys.select(key), key, "left_semi")
