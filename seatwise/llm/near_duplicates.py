@@ -25,11 +25,11 @@ from seatwise.session import ship_package
 #: Signature cells, number of bands and cells in each.  Two sets at similarity
 #: 0.8 share no band with probability 5e-8.
 CELLS, BANDS, BAND = 256, 32, 4
-#: Bits kept of each cell to estimate a similarity before looking at the sets.
-SKETCH_WORDS = CELLS * 8 // 64
-#: Estimates have a standard deviation of about 0.0175; pairs this far below the
-#: wanted similarity are left out of the second pass.
-SLACK = 0.075
+#: Each set is dealt over this many places, and a bit tells whether a place got an
+#: odd number.  Every place where two sets differ holds a shingle that only one
+#: of them has, so the number of such places never exceeds that of these shingles.
+PLACES = 2048
+SKETCH_WORDS = PLACES // 64
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -43,7 +43,8 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 cells = super_min_hash(part, CELLS)
                 bands = mix(cells[:, :BANDS * BAND]).reshape(len(part), BANDS, BAND)
                 bands = mix((bands * np.arange(3, 2 * BAND + 3, 2, dtype=np.uint64)).sum(axis=2) + np.arange(BANDS, dtype=np.uint64))
-                sketch = np.ascontiguousarray(mix(cells).astype(np.uint8)).view(np.int64)
+                odd = [np.bincount((s & np.uint64(PLACES - 1)).astype(np.int64), minlength=PLACES) & 1 for s in part]
+                sketch = np.packbits(np.array(odd, dtype=np.uint8), axis=1).view(np.int64)
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), x.shape[1]).cast(pa.list_(pa.int64()))
                          for x in (sketch, bands.view(np.int64))]
                 names = pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in part], pa.binary())
@@ -108,8 +109,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                   *[F.coalesce(F.get("sketch", F.lit(i)), F.lit(0)).alias(f"sketch{i}_{k}") for i in range(SKETCH_WORDS)])
     one, two = side("a"), side("b")
     unlike = sum((F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    # Both bounds hold for every pair that is similar enough: no link is lost here.
     likely = (F.col("size_a") * 100 >= F.col("size_b") * percent) & (F.col("size_b") * 100 >= F.col("size_a") * percent) \
-        & (unlike <= int(CELLS * 4 * (1 - percent / 100 + SLACK)))
+        & (unlike * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
     # A pair may share many buckets; it comes up in the first of them only.
     likely &= F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) == one.band + 1
     rest = one.join(two, (one.bucket == two.bucket) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & likely) \
