@@ -110,7 +110,12 @@ def band_from_text(spark: SparkSession, root: str, num_features: int = 1 << 14)
 def applicant_forecast(spark: SparkSession, root: str, days_ahead: float = 30.0) -> DataFrame:
     """Forecast each current listing's applicants ``days_ahead`` days after the
     latest run, from the linear trend of its own sightings; listings seen once
-    use the median daily growth of their location (or of all listings)."""
+    use the median daily growth of their location (or of all listings).
+
+    A listing whose applicants were never known starts at the latest run from an
+    estimate: its seats times the median applicants per seat of its location, or
+    without seats the location's median applicants (or those of all listings).
+    Its ``last_applicants`` stays null."""
     s = sightings(spark, root).where(F.col("applicants").isNotNull())
     t = epoch_days("scraped_at")
     s = s.withColumn("t", t)
@@ -120,16 +125,24 @@ def applicant_forecast(spark: SparkSession, root: str, days_ahead: float = 30.0)
         F.max("t").alias("t_last"))
     per_url = per_url.withColumn("slope", F.when((F.col("n") >= 2) & (F.col("var") > 0), F.col("cov") / F.col("var")))
     cur = current(spark, root, ["location"]).select("url", "location", "quota")
-    df = cur.join(per_url, "url")
+    df = cur.join(per_url, "url", "left")
     loc_growth = df.where(F.col("slope").isNotNull()).groupBy("location").agg(
         F.percentile_approx("slope", 0.5).alias("loc_slope"))
     # Two scalars: the overall median growth and the time of the latest sighting.
     g_slope = df.where(F.col("slope").isNotNull()).agg(F.percentile_approx("slope", 0.5)).first()[0]
     t_now = s.agg(F.max("t")).first()[0]
-    df = df.join(loc_growth, "location", "left")
+    per_seat = F.percentile_approx(F.when(F.col("quota") > 0, F.col("last") / F.col("quota")), 0.5)
+    usual = F.percentile_approx("last", 0.5).cast("double")
+    known = df.where(F.col("last").isNotNull())
+    loc_usual = known.groupBy("location").agg(per_seat.alias("loc_per_seat"), usual.alias("loc_usual"))
+    g_per_seat, g_usual = known.agg(per_seat, usual).first()
+    df = df.join(loc_growth, "location", "left").join(loc_usual, "location", "left")
+    estimate = F.coalesce(F.when(F.col("quota") > 0, F.col("quota") * F.coalesce("loc_per_seat", F.lit(g_per_seat).cast("double"))),
+                          "loc_usual", F.lit(g_usual).cast("double"))
+    start = F.coalesce(F.col("last").cast("double"), estimate)
     rate = F.coalesce("slope", "loc_slope", F.lit(g_slope if g_slope is not None else 0.0).cast("double"))
-    ahead = F.lit(float(t_now or 0.0) + days_ahead) - F.col("t_last")
-    forecast = F.greatest(F.col("last") + rate * ahead, F.col("last").cast("double"))
+    ahead = F.lit(float(t_now or 0.0) + days_ahead) - F.coalesce("t_last", F.lit(float(t_now or 0.0)))
+    forecast = F.greatest(start + rate * ahead, start)
     out = df.select("url", "location", "quota", F.col("last").alias("last_applicants"),
                     rate.alias("per_day"), forecast.alias("forecast_applicants"))
     return out.withColumn("forecast_ratio", F.when(F.col("quota") > 0,

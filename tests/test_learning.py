@@ -52,3 +52,12 @@ def test_forecast_follows_each_listing_trend(spark, data_root):
         assert got[url].forecast_applicants >= got[url].last_applicants
         checked += 1
     assert checked > 0
+
+
+def test_forecast_covers_listings_without_known_applicants(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    rows = analytics_jobs.applicant_forecast(spark, root).collect()
+    current = [r.url for r in rowlog_jobs.current(spark, root, ["title"]).collect()]
+    assert sorted(r.url for r in rows) == sorted(current)
+    assert any(r.last_applicants is None for r in rows)
+    assert all(r.forecast_applicants is not None and r.forecast_applicants >= 0 for r in rows)
