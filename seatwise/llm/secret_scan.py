@@ -30,6 +30,8 @@ FINDING = "array<struct<kind:string,start:int,end:int,score:float>>"
 
 BEFORE, INSIDE, AFTER = 24, 44, 4
 WIDTH = BEFORE + INSIDE + AFTER
+#: A longer candidate is read in overlapping parts that begin this far from each other.
+STEP = 11
 FILTERS, SPAN = 24, 5
 RECALL = 0.98
 
@@ -50,16 +52,29 @@ def base_findings(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Runs with a digit and a letter that no pattern touches."""
-    out = []
+    """Runs with a digit and a letter; where a pattern lies in a run, what is left beside it."""
+    out, taken, first = [], sorted((a, b) for a, _, b in taken), 0
     for run in RUN.finditer(text):
-        a, b = run.span()
-        s = run.group()
-        if not any(x < b and a < y for x, _, y in taken) and re.search("[0-9]", s) and re.search("[A-Za-z]", s):
-            out.append((a, b))
+        at, end = run.span()
+        while first < len(taken) and taken[first][1] <= at:
+            first += 1
+        parts = []
+        for a, b in taken[first:]:
+            if a >= end:
+                break
+            parts.append((at, a))
+            at = max(at, b)
+        parts.append((at, end))
+        out += [(a, b) for a, b in parts if RUN.fullmatch(text, a, b) and re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])]
     return out
 
 
+def parts_to_read(a: int, b: int) -> list[tuple[int, int]]:
+    """The candidate from ``a`` to ``b``, then overlapping parts that together cover all of it."""
+    last = b - INSIDE
+    return [(a, b)] + [(i, i + INSIDE) for i in (*range(a + STEP, last, STEP), last) if i > a]
+
+
 def windows(items: list[tuple[str, int, int]]) -> np.ndarray:
     """Character codes of each (text, start, end) with its surroundings, doubled
     so that a character inside the candidate differs from one beside it."""
@@ -180,24 +195,36 @@ def find_secrets(text: Column | str, recall: float = RECALL) -> Column:
     Offsets count code points and ``end`` is exclusive.  Kinds ``assign``,
     ``access`` and ``hex`` are the patterns and always stay; ``network`` marks
     further candidates that the network takes for secrets.  ``score`` is the
-    network's calibrated probability.  A null or empty text has no findings."""
+    network's calibrated probability, of a long candidate the highest of its parts.
+    A null or empty text has no findings."""
     net = trained_network(recall=recall)
 
     @F.arrow_udf(FINDING)
     def scan(texts: pa.Array) -> pa.Array:
-        rows, items, places = [], [], []
+        rows, items, places, scores = [], [], [], []
+
+        def read() -> None:
+            scores.extend(net.score(windows(items)).tolist())
+            items.clear()
+
         for i, text in enumerate(texts.to_pylist()):
             found = base_findings(text) if text else []
             more = candidates(text, found) if text else []
             rows.append([])
             for kind, a, b in [(k, a, b) for a, k, b in found] + [(3, a, b) for a, b in more]:
-                items.append((text[max(0, a - BEFORE):b + AFTER], min(a, BEFORE), min(a, BEFORE) + b - a))
-                places.append((i, a, kind, b))
-        for at in range(0, len(items), 512):
-            scores = net.score(windows(items[at:at + 512])).tolist()
-            for (i, a, kind, b), score in zip(places[at:at + 512], scores):
-                if kind < 3 or score >= net.cut:
-                    rows[i].append((a, kind, b, score))
+                for x, y in parts_to_read(a, b) if kind == 3 else [(a, b)]:
+                    items.append((text[max(0, x - BEFORE):y + AFTER], min(x, BEFORE), min(x, BEFORE) + y - x))
+                    places.append((i, a, kind, b))
+                    if len(items) == 512:
+                        read()
+        if items:
+            read()
+        best: dict[tuple[int, int, int, int], float] = {}
+        for place, score in zip(places, scores):
+            best[place] = max(score, best.get(place, 0.0))
+        for (i, a, kind, b), score in best.items():
+            if kind < 3 or score >= net.cut:
+                rows[i].append((a, kind, b, score))
         return pa.array([[{"kind": KINDS[k], "start": a, "end": b, "score": s} for a, k, b, s in sorted(r)] for r in rows],
                         type=pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                                  ("score", pa.float32())])))
