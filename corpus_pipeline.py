@@ -19,7 +19,12 @@ from seatwise.sources.tables import table_path
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is as probable as trusted text of their language."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return text_quality.judge(docs, labels).where("accepted").select(docs.columns)
+    rejected = stored(text_quality.verdicts(docs, labels).where("not accepted").select("doc_id", "text_id", "lang"), "rejected")
+    # Texts that are surely not among the rejected stay where they are.
+    split = marked(docs.withColumn("text_id", text_quality.text_id("text")), rejected, "text_id", "_maybe")
+    moved, out = split.where("_maybe"), rejected.toDF("_doc", "_text", "_lang")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text")) & F.col("lang").eqNullSafe(F.col("_lang"))
+    return split.where("not _maybe").select(docs.columns).union(moved.join(out, same, "left_anti").select(docs.columns))
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
