@@ -3,7 +3,7 @@
 The components are split into groups, and each group has its own list of
 partial scores.  First every list gives its best entries; the k-th highest
 full score among them is a safe cutoff, since k vectors reach it.  A vector that
-reaches the cutoff must have a partial score of at least cutoff / groups in some
+reaches the cutoff must have a partial score of at least cutoff / lists in some
 list, so second every list gives all entries from there on.  Last the full
 scores of these settle the result.
 """
@@ -75,6 +75,7 @@ def exact_top(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, groups
     first = ranked(resolve(gather(queries.withColumn("bar", F.lit(float("-inf"))))), k)
     # With fewer than k found there is no cutoff, and every entry is sent.
     cutoff = first.groupBy("query_id").agg(F.min("score").alias("low"), F.count("*").alias("n"))
-    bar = F.when(F.col("n") >= k, F.col("low") / groups).otherwise(F.lit(-1e300))
+    # Short vectors fill fewer lists than there are groups.
+    bar = F.when(F.col("n") >= k, F.col("low") / F.ceil(F.col("size") / width)).otherwise(F.lit(-1e300))
     second = queries.join(cutoff, queries.vec_id == cutoff.query_id, "left").withColumn("bar", F.coalesce(bar, F.lit(-1e300)))
     return ranked(resolve(gather(second)), k)

@@ -56,6 +56,13 @@ def test_top_scores_are_exact(spark):
         assert [s for _, s in found[q]] == [s for _, s in r]
 
 
+def test_top_scores_of_single_components_below_zero(spark):
+    x = np.array([[1.0]] + [[-i / 64] for i in range(1, 60)])
+    df = spark.createDataFrame([(i, [float(v[0])], 0) for i, v in enumerate(x)], VECTORS)
+    found = lists(exact_topk.exact_top(df, F.col("vec_id") == 0))
+    assert found[0] == [(i, -64 * i) for i in range(1, 21)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "é" * 60
     rows = [(1, "http://a.example/x y", page), (5, None, page), (3, "u", "small"), (4, "u", "small"), (7, "v", None),
