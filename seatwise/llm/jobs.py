@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import byte_bpe, exact_topk, language_id, near_duplicates, nearest, packing, secret_scan, text_quality, url_filter, warc
+from seatwise.llm import (byte_bpe, collocations, exact_topk, importance, language_id, near_duplicates, nearest, packing, secret_scan,
+                          text_quality, toxicity, url_filter, warc)
 from seatwise.session import scratch_path, ship_package
 from seatwise.sources.tables import table_path
 
@@ -86,3 +87,21 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(~F.col("held_out")))
     return docs.select("doc_id", "held_out", language_id.identify("text", model).alias("found")) \
         .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of two and three words in each language."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def resembling_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's importance weight towards the benchmark texts, and the quarter drawn by it."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of two thirds of them."""
+    docs = _table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = toxicity.fit_toxicity(docs.where(~F.col("held_out")), _table(spark, root, "labels"))
+    return docs.select("doc_id", "held_out", toxicity.toxicity("text", model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
