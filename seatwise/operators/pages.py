@@ -113,6 +113,12 @@ def detail_links(captures: DataFrame) -> DataFrame:
     return links.dropDuplicates(["capture_id", "pos"])
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def link_targets(html: pd.Series) -> pd.Series:
+    """The address of every listing link of a results page; needs no state, so it also serves streams."""
+    return html.map(lambda page: [href for _, href, _ in H.detail_links(page, profile.DETAIL_PATH)], na_action="ignore")
+
+
 def canonical_links(links: DataFrame) -> DataFrame:
     return links.withColumn("url", canonical_url("href"))
 

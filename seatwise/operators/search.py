@@ -3,11 +3,12 @@ searches against current listings in one pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise import profile
 from seatwise.functions.text import UUID_RE, WHITESPACE_RUN, casefold, normalize_ws
+from seatwise.session import checkpoint_root
 
 LIST_URL_BASE = profile.SITE_ROOT + "magang-nasional/lowongan?"
 
@@ -78,21 +79,53 @@ def fold(c) -> Column:
     return casefold(normalize_ws(c))
 
 
-def match(listings: DataFrame, searches: DataFrame) -> DataFrame:
-    """(search, listing) pairs: same city, education level accepted, any programme.
+def filters(searches: DataFrame) -> DataFrame:
+    """(search_id, _city, _level, _programs) of every valid search, folded for comparison;
+    ``_level`` is null where any level will do, and empty where none can fit."""
+    level = F.when(F.col("education").isNotNull(), F.coalesce(fold(F.col("education")["label"]), F.lit("")))
+    labels = F.filter(F.transform("programs", lambda p: fold(p["label"])), lambda x: x.isNotNull())
+    return validate(searches).where("valid").select(
+        "search_id", fold("city").alias("_city"), level.alias("_level"), F.array_sort(F.array_distinct(labels)).alias("_programs"))
+
+
+def fits(listings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``listings`` beside every search of :func:`filters` that they satisfy, once for
+    each programme they share.  Also works on a stream of listings.
 
     ``listings`` carry repaired ``location``, ``level_list`` and ``program_list``.
-    The join on the folded city is left to Spark, which broadcasts the small
-    searches side by its measured size."""
-    s = validate(searches).where("valid").select(
-        "search_id", fold("city").alias("_city"),
-        F.when(F.col("education").isNotNull(), fold(F.col("education")["label"])).alias("_level"),
-        F.col("education").isNotNull().alias("_has_level"),
-        F.filter(F.transform("programs", lambda p: fold(p["label"])), lambda x: x.isNotNull()).alias("_progs"))
-    l = listings.select("url", "run_id", fold("location").alias("_city"),
-                        F.transform("level_list", lambda x: fold(x)).alias("_levels"),
-                        F.transform("program_list", lambda x: fold(x)).alias("_plist"))
-    j = l.join(s, "_city")
-    ok_level = ~F.col("_has_level") | F.coalesce(F.array_contains("_levels", F.col("_level")), F.lit(False))
-    ok_prog = F.arrays_overlap("_progs", "_plist")
-    return j.where(ok_level & F.coalesce(ok_prog, F.lit(False))).select("search_id", "url", "run_id")
+    Both sides meet on city and programme together, so a large city's listings
+    do not all meet all its searches."""
+    program = F.explode(F.array_distinct(F.transform("program_list", lambda x: fold(x)))).alias("_program")
+    offered = listings.select("*", fold("location").alias("_city"), program)
+    asked = wanted.select("search_id", "_city", "_level", F.explode("_programs").alias("_program"))
+    accepted = F.col("_level").isNull() | F.coalesce(F.array_contains(F.transform("level_list", lambda x: fold(x)), F.col("_level")), F.lit(False))
+    return offered.join(asked, ["_city", "_program"]).where(accepted)
+
+
+def match(listings: DataFrame, searches: DataFrame) -> DataFrame:
+    """(search_id, url, run_id): same city, education level accepted, any programme."""
+    narrow = listings.select("url", "run_id", "location", "level_list", "program_list")
+    return fits(narrow, filters(searches)).select("search_id", "url", "run_id").distinct()
+
+
+def overlap(listings: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each pair of searches that match a common listing: how many they share,
+    and how many each matches.
+
+    Searches with the same filters match alike and are counted as one class, and
+    so are listings that fit the same classes; pairs are made from those few
+    combinations and only then given back their searches."""
+    checkpoint_root(listings.sparkSession)
+    same = filters(searches).withColumn("_class", F.min("search_id").over(Window.partitionBy("_city", "_level", "_programs")))
+    members = same.select("search_id", "_class")
+    narrow = listings.select("url", "location", "level_list", "program_list")
+    found = fits(narrow, same.where("search_id = _class")).select("search_id", "url").distinct()
+    # A listing fits at most as many classes as there are different filters.
+    groups = found.groupBy("url").agg(F.array_sort(F.collect_set("search_id")).alias("classes")) \
+        .groupBy("classes").agg(F.count("*").alias("n")).checkpoint()
+    one = groups.select(F.explode("classes").alias("a"), "classes", "n")
+    shared = one.select("a", F.explode("classes").alias("b"), "n").groupBy("a", "b").agg(F.sum("n").alias("shared"))
+    total = one.groupBy("a").agg(F.sum("n").alias("n"))
+    return shared.join(total.toDF("a", "listings_a"), "a").join(total.toDF("b", "listings_b"), "b") \
+        .join(members.toDF("search_a", "a"), "a").join(members.toDF("search_b", "b"), "b").where("search_a < search_b") \
+        .select("search_a", "search_b", "shared", "listings_a", "listings_b")

@@ -12,6 +12,7 @@ from seatwise.functions.urls import canonical_url
 from seatwise.operators import audit, pages, reconcile, rowlog, scoring
 from seatwise.operators.ordering import number_within
 from seatwise.session import checkpoint_root
+from seatwise.sources import page_archive
 from seatwise.sources.tables import read_table
 
 
@@ -278,6 +279,24 @@ def strict_city_ranking(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select(*rowlog.RESULT_COLUMNS)
 
 
+def rank_archive(spark: SparkSession, archive: str, root: str) -> DataFrame:
+    """The strict ranking from an archive of saved pages and its manifest; runs and
+    searches come from ``root``."""
+    captures = page_archive.saved_captures(*page_archive.load_archive(spark, archive))
+    # Several steps read the pages; putting them together is done once.
+    checkpoint_root(spark)
+    c = Crawl.from_frames(spark, captures.checkpoint(), read_table(spark, root, "runs"), read_table(spark, root, "searches"))
+    return c.ranked().join(c.published_runs(), "run_id", "left_semi").select(*rowlog.RESULT_COLUMNS)
+
+
+def audit_archive(spark: SparkSession, archive: str, out_dir: str) -> None:
+    """Write the names of pages that the manifest does not mention to ``out_dir/unnamed``,
+    and entries whose saved page is gone to ``out_dir/missing``."""
+    pages_kept, manifest = page_archive.load_archive(spark, archive)
+    page_archive.unnamed_pages(pages_kept, manifest).write.mode("overwrite").parquet(f"{out_dir}/unnamed")
+    page_archive.missing_pages(pages_kept, manifest).write.mode("overwrite").parquet(f"{out_dir}/missing")
+
+
 BEST_EFFORT_COLUMNS = [x for x in rowlog.RESULT_COLUMNS if x not in ("attempts", "search_city_id")]
 
 
@@ -378,6 +397,20 @@ def card_detail_drift(spark: SparkSession, root: str) -> DataFrame:
                     F.floor(us / F.lit(1_000_000)).cast("long").alias("seconds"))
 
 
+def stale_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's share of cards whose counts disagree with their listing page."""
+    drift = card_detail_drift(spark, root)
+    pairs = [(F.col(f"card_{c}"), F.col(f"page_{c}")) for c in ("quota", "applicants")]
+    any_of = lambda test: F.coalesce(test(*pairs[0]), F.lit(False)) | F.coalesce(test(*pairs[1]), F.lit(False))
+    judged = drift.groupBy("run_id").agg(
+        F.count("*").alias("cards"), F.count_if(any_of(lambda card, page: card.isNotNull() & page.isNotNull())).alias("compared"),
+        F.count_if(any_of(lambda card, page: card != page)).alias("stale"),
+        F.count_if(any_of(lambda card, page: card.isNull() & page.isNotNull())).alias("lacking"))
+    runs = read_table(spark, root, "captures").where("kind = 'list'").select("run_id").distinct()
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("cards", "compared", "stale", "lacking")]
+    return runs.join(judged, "run_id", "left").select("run_id", *counts, F.when(F.col("compared") > 0, F.col("stale") / F.col("compared")).alias("stale_share"))
+
+
 def crawl_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Run duration and successful listing pages per minute."""
     caps = read_table(spark, root, "captures")

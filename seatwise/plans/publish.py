@@ -38,7 +38,7 @@ def publish_strict_ranking(spark: SparkSession, root: str, out_dir: str) -> Data
     ranked = _once(c.ranked().select(*capture_jobs.rowlog.RESULT_COLUMNS))
     audit_rows = _once(c.completeness)
     published = ranked.join(audit_rows.where("published").select("run_id"), "run_id", "left_semi")
-    sinks.write_csv_files(sinks.render_csv(published), os.path.join(out_dir, "csv"))
+    sinks.write_csv_files(published, c.stamps, os.path.join(out_dir, "csv"))
     sinks.write_partitions(_with_partition_keys(published), os.path.join(out_dir, "results"),
                            ["city_slug", "run_time", "run_id"])
     audit_rows.write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
@@ -50,7 +50,7 @@ def publish_best_effort_ranking(spark: SparkSession, root: str, out_dir: str) ->
     warning row but are still published."""
     c = capture_jobs.Crawl(spark, root, profile.SECOND_GENERATION)
     ranked = _once(c.ranked().join(c.published_runs(), "run_id", "left_semi"))
-    sinks.write_csv_files(sinks.render_csv(ranked, schema.LAYOUT_SECOND), os.path.join(out_dir, "csv"))
+    sinks.write_csv_files(ranked, c.stamps, os.path.join(out_dir, "csv"), schema.LAYOUT_SECOND)
     warnings = c.completeness.where(F.col("status").isin("short", "over")) \
         .select("run_id", "status", "found", "expected", F.lit("published despite count mismatch").alias("note"))
     warnings.write.mode("overwrite").parquet(os.path.join(out_dir, "warnings"))
@@ -61,7 +61,7 @@ def publish_ranking_workbook(spark: SparkSession, root: str, out_dir: str) -> No
     """First-generation report: the ranking once, three datasets per run."""
     c = capture_jobs.Crawl(spark, root, profile.FIRST_GENERATION)
     ranked = _once(c.ranked().join(c.published_runs(), "run_id", "left_semi"))
-    sinks.write_csv_files(sinks.render_csv(ranked, schema.LAYOUT_FIRST), os.path.join(out_dir, "listings"))
+    sinks.write_csv_files(ranked, c.stamps, os.path.join(out_dir, "listings"), schema.LAYOUT_FIRST)
     ranked.select(*capture_jobs.RECOMMENDATION_COLUMNS).write.mode("overwrite") \
         .partitionBy("run_id").parquet(os.path.join(out_dir, "recommendations"))
     runs = ranked.select("run_id").distinct().join(c.runs.select("run_id", "search_id"), "run_id")

@@ -40,6 +40,11 @@ def match_searches(spark: SparkSession, root: str) -> DataFrame:
     return search.match(cur, searches)
 
 
+def search_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many current listings each pair of searches shares, to spot redundant searches."""
+    return search.overlap(*_current_repaired(spark, root))
+
+
 def many_search_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k least contested matching listings of every valid search."""
     rows = read_table(spark, root, "scraped_rows")

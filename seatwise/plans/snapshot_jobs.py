@@ -9,10 +9,11 @@ from seatwise import schema
 from seatwise.functions.text import slugify
 from seatwise.functions.time import format_compact
 from seatwise.operators import rowlog, scoring
-from seatwise.sources import sinks, snapshots
+from seatwise.sources import sinks, snapshots, versions
 from seatwise.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = ["file_path", "line_no"] + schema.RESULT_HEADERS
+ARCHIVE_KEYS = ["city_slug", "run_time"]
 
 
 def load_saved_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -40,10 +41,16 @@ def archive_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_archive(spark: SparkSession, root: str, table_dir: str) -> None:
-    """Write all 24 columns partitioned by city slug and run time, replacing
-    only re-imported partitions."""
-    df = _archive_rows(spark, root).select(*SNAPSHOT_COLUMNS, "city_slug", "run_time")
-    sinks.write_partitions(df, table_dir, ["city_slug", "run_time"])
+    """Write all 24 columns partitioned by city slug and run time, replacing only
+    re-imported partitions.  Readers (:func:`read_archive`) see the table before
+    or after the import, never between."""
+    versions.replace_partitions(_archive_rows(spark, root).select(*SNAPSHOT_COLUMNS, *ARCHIVE_KEYS), table_dir, ARCHIVE_KEYS)
+
+
+def read_archive(spark: SparkSession, table_dir: str, version: str | None = None) -> DataFrame:
+    """The archive of published records as of ``version``, by default the current one."""
+    columns = ", ".join(f"{header} {kind.simpleString()}" for _, header, kind in schema.RESULT_COLUMNS)
+    return versions.read_version(spark, table_dir, ARCHIVE_KEYS, f"file_path string, line_no long, {columns}, city_slug string, run_time string", version)
 
 
 def snapshot_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -75,6 +82,6 @@ def render_result_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_row_log_results(spark: SparkSession, root: str, out_dir: str) -> None:
     """Write every row-log run's ranked result as a CSV file under its city slug."""
-    ranked = rowlog.ranked_result(read_table(spark, root, "scraped_rows"), read_table(spark, root, "runs"),
-                                  read_table(spark, root, "searches"))
-    sinks.write_csv_files(sinks.render_csv(ranked), out_dir)
+    runs, searches = read_table(spark, root, "runs"), read_table(spark, root, "searches")
+    ranked = rowlog.ranked_result(read_table(spark, root, "scraped_rows"), runs, searches)
+    sinks.write_csv_files(ranked, rowlog.run_stamps(runs, searches), out_dir)

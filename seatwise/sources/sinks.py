@@ -3,6 +3,8 @@ snapshot table partitioned by city and run time."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,7 @@ from pyspark.sql import types as T
 from seatwise import schema
 from seatwise.functions.text import slugify
 from seatwise.functions.time import format_compact, format_datetime
+from seatwise.session import scratch_path
 
 
 def csv_field(c: Column, dtype) -> Column:
@@ -47,15 +50,80 @@ def render_csv(ranked: DataFrame, layout: list[str] = schema.LAYOUT_CURRENT) ->
                           slugify("search_city").alias("city_slug"))
 
 
-def write_csv_files(rendered: DataFrame, out_dir: str) -> None:
-    """Write each run's CSV into a folder of its own below its city slug, replacing
-    only those of the runs written; runs of one city and second stay apart.
+def csv_names(stamps: DataFrame) -> DataFrame:
+    """(run_id, city_slug, file_name) of every run's CSV file.  Of runs that share a
+    city and second, all but the first carry their id in the name."""
+    named = stamps.select("run_id", F.coalesce(F.nullif(slugify("search_city"), F.lit("")), F.lit("unknown")).alias("city_slug"),
+                          F.coalesce(format_compact("scraped_at"), F.lit("unknown")).alias("_stamp"))
+    first = named.groupBy("city_slug", "_stamp").agg(F.min("run_id").alias("_first"))
+    apart = F.when(F.col("run_id") == F.col("_first"), "").otherwise(F.concat(F.lit("_"), F.col("run_id")))
+    return named.join(first, ["city_slug", "_stamp"]).select(
+        "run_id", "city_slug", F.concat(F.lit("lowongan_magang_"), "city_slug", F.lit("_"), "_stamp", apart, F.lit(".csv")).alias("file_name"))
+
+
+def _header(layout: list[str]) -> str:
+    return "\ufeff" + ",".join(layout)
+
+
+def write_csv_files(ranked: DataFrame, stamps: DataFrame, out_dir: str, layout: list[str] = schema.LAYOUT_CURRENT) -> int:
+    """Write each run's ranked rows as one CSV file ``out_dir/{city slug}/{file name}``
+    and leave files of other runs alone.  Returns how many files were written.
+
+    Rows are sorted by file and rank over all tasks, so no run is gathered into
+    one value; the parts of a run that was cut between tasks are joined in order."""
+    spark = ranked.sparkSession
+    lines = ranked.select("run_id", "rank", csv_line(layout).alias("value"))
+    header = lines.select("run_id").distinct().select("run_id", F.lit(0).cast("long").alias("rank"), F.lit(_header(layout)).alias("value"))
+    rows = lines.unionByName(header).join(csv_names(stamps), "run_id")
+    parts, order = scratch_path(spark, "csv"), ["city_slug", "file_name", "rank"]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).select("value", "city_slug", "file_name") \
+        .write.option("lineSep", "\n").partitionBy("city_slug", "file_name").text(parts)
+    return join_parts(spark, parts, out_dir)
+
+
+def withdraw_csv_files(runs: DataFrame, stamps: DataFrame, out_dir: str, layout: list[str] = schema.LAYOUT_CURRENT) -> None:
+    """Leave only the header in the files of ``runs`` that were published before."""
+    spark = runs.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for r in csv_names(stamps).join(runs.select("run_id").distinct(), "run_id").toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{r['city_slug']}/{r['file_name']}")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            stream = fs.create(path, True)
+            stream.write(bytearray((_header(layout) + "\n").encode()))
+            stream.close()
+
+
+def join_parts(spark, parts: str, out_dir: str) -> int:
+    """Give every ``parts/{x}={folder}/{y}={name}/`` its one file ``out_dir/{folder}/{name}``.
+
+    Only file names pass through the driver; contents are copied from file to file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs, to = Path(parts).getFileSystem(conf), Path(out_dir).getFileSystem(conf)
+    plain = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    value = lambda status: plain(status.getPath().getName().split("=", 1)[1])
+    folders = lambda path: [s for s in fs.listStatus(path) if s.isDirectory() and "=" in s.getPath().getName()]
+
+    def publish(task: tuple) -> None:
+        source, target = task
+        files = sorted((s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+        stream = to.create(target, True)
+        try:
+            for file in files:
+                part = fs.open(file)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, stream, conf, False)
+                finally:
+                    part.close()
+        finally:
+            stream.close()
 
-    The text writer adds the final line end, so it is cut from the value."""
-    body = F.expr("substring(csv, 1, length(csv) - 1)")
-    (rendered.select("city_slug", "run_id", "file_name", body.alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
-     .partitionBy("city_slug", "run_id", "file_name").text(out_dir))
+    tasks = [(name.getPath(), Path(Path(out_dir, value(slug)), value(name)))
+             for slug in folders(Path(parts)) for name in folders(slug.getPath())]
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(publish, tasks))
+    return len(tasks)
 
 
 def write_partitions(df: DataFrame, table_dir: str, partition_cols: list[str]) -> None:

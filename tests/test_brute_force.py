@@ -236,3 +236,12 @@ def test_connected_components_follow_long_chains(spark):
     df = spark.createDataFrame(edges, "node string, group string")
     comps = {r.node: r.component for r in grouped_components(df).collect()}
     assert set(comps.values()) == {"n000"} and len(comps) == 61
+
+
+def test_search_overlap_equals_all_pairs(spark, current):
+    root, _ = current
+    fit = {}
+    for search_id, url, _ in search_jobs.match_searches(spark, root).collect():
+        fit.setdefault(search_id, set()).add(url)
+    want = {(a, b, len(fit[a] & fit[b]), len(fit[a]), len(fit[b])) for a in fit for b in fit if a < b and fit[a] & fit[b]}
+    assert {tuple(r) for r in search_jobs.search_overlap(spark, root).collect()} == want and want

@@ -1,5 +1,7 @@
 """Input that is unusual but valid: each case once gave a wrong result.  All values are made up."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +38,13 @@ def test_long_fields_and_missing_content(spark):
 
 
 def test_runs_of_one_city_and_second_keep_their_own_files(spark, tmp_path):
-    rows = [("r1", "f.csv", "a\n", "kota"), ("r2", "f.csv", "b\n", "kota")]
-    df = spark.createDataFrame(rows, "run_id string, file_name string, csv string, city_slug string")
-    sinks.write_csv_files(df, str(tmp_path / "csv"))
-    sinks.write_csv_files(df.where("run_id = 'r2'"), str(tmp_path / "csv"))
-    found = spark.read.text(str(tmp_path / "csv"))
-    assert {(r["run_id"], r["value"]) for r in found.collect()} == {("r1", "a"), ("r2", "b")}
+    at = dt.datetime(2026, 3, 1, 8)
+    stamps = spark.createDataFrame([(r, "Kota A", at) for r in ("r1", "r2")], "run_id string, search_city string, scraped_at timestamp_ntz")
+    ranked = stamps.withColumns({n: F.lit(None).cast(t) for n, _, t in schema.RESULT_COLUMNS if n not in stamps.columns}) \
+        .withColumn("title", F.col("run_id")).withColumn("rank", F.lit(1).cast("long"))
+    assert sinks.write_csv_files(ranked, stamps, str(tmp_path)) == 2
+    sinks.write_csv_files(ranked.where("run_id = 'r2'"), stamps, str(tmp_path))
+    sinks.withdraw_csv_files(ranked.where("run_id = 'r2'"), stamps, str(tmp_path))
+    files = {p.name: p.read_text(encoding="utf-8").splitlines() for p in (tmp_path / "kota_a").glob("*.csv")}
+    assert {n: len(v) for n, v in files.items()} == {"lowongan_magang_kota_a_20260301_080000.csv": 2, "lowongan_magang_kota_a_20260301_080000_r2.csv": 1}
+    assert files["lowongan_magang_kota_a_20260301_080000.csv"][1].startswith("1,r1,")

@@ -8,13 +8,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from seatwise.plans import capture_jobs, publish, snapshot_jobs
-from seatwise.sources import snapshots
+from seatwise.sources import snapshots, versions
 from tests import crawl_fixture
 
 
 def _csv_files(spark, folder):
     rows = []
-    for path in glob.glob(os.path.join(folder, "city_slug=*", "run_id=*", "file_name=*", "*.txt")):
+    for path in glob.glob(os.path.join(folder, "*", "lowongan_magang_*.csv")):
         with open(path, encoding="utf-8", newline="") as f:
             rows.append((path, None, f.read()))
     return spark.createDataFrame(rows, "file_path string, written_at timestamp_ntz, content string")
@@ -39,22 +39,27 @@ def test_strict_publish_round_trip(spark):
     assert saved.count() == 3
 
 
-def test_archive_replaces_only_reimported_partitions(spark, sf001):
+def test_archive_replaces_only_reimported_partitions_and_stays_whole(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="seatwise-archive-"), "table")
+    keys = snapshot_jobs.ARCHIVE_KEYS
+    key = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert snapshot_jobs.read_archive(spark, out).count() == 0
     snapshot_jobs.write_archive(spark, sf001, out)
-    first = spark.read.parquet(out)
-    n = first.count()
-    parts = {(r.city_slug, r.run_time) for r in first.select("city_slug", "run_time").distinct().collect()}
-    # A foreign partition written earlier must survive a re-import.
-    other = spark.createDataFrame(first.limit(1).withColumn("run_time", F.lit("19990101_000000")).collect(),
-                                  first.withColumn("run_time", F.lit("x")).schema)
-    other_slug = other.first().city_slug
-    other.write.mode("append").partitionBy("city_slug", "run_time").parquet(out)
-    snapshot_jobs.write_archive(spark, sf001, out)
-    again = spark.read.parquet(out)
-    assert again.count() == n + 1
-    assert {(r.city_slug, r.run_time) for r in again.select("city_slug", "run_time").distinct().collect()} \
-        == parts | {(other_slug, "19990101_000000")}
+    first = snapshot_jobs.read_archive(spark, out)
+    rows, version = key(first), versions.current_version(spark, out)
+    assert rows == key(snapshot_jobs._archive_rows(spark, sf001).select(*first.columns)) and rows
+    # One partition shrinks and another is new; all others stay.
+    one = first.first()
+    changed = first.where((F.col("city_slug") == one.city_slug) & (F.col("run_time") == one.run_time)).limit(1)
+    changed = spark.createDataFrame(changed.union(changed.withColumn("run_time", F.lit("19990101_000000"))).collect(), first.schema)
+    versions.replace_partitions(changed, out, keys)
+    same = lambda r: (r[-2], r[-1]) != (one.city_slug, one.run_time)
+    assert key(snapshot_jobs.read_archive(spark, out)) == sorted([r for r in rows if same(r)] + key(changed), key=repr)
+    # Whoever began to read before the change still gets the whole old table.
+    assert key(first) == key(snapshot_jobs.read_archive(spark, out, version)) == rows
+    # A write that dies before the pointer moves is not seen.
+    spark.createDataFrame(changed.collect(), first.schema).write.partitionBy(*keys).parquet(os.path.join(out, "data", "version=dead"))
+    assert len(key(snapshot_jobs.read_archive(spark, out))) == len([r for r in rows if same(r)]) + 2
 
 
 def test_row_log_csv_files(spark, sf001):
@@ -64,8 +69,8 @@ def test_row_log_csv_files(spark, sf001):
     rendered = {r.file_name: r.csv for r in snapshot_jobs.render_result_csv(spark, sf001).collect()}
     assert len(files) == len(rendered)
     for path, _, content in files:
-        name = path.split("file_name=")[1].split("/")[0]
-        assert content == rendered[name]
+        folder, name = path.split("/")[-2:]
+        assert content == rendered[name] and folder in name
 
 
 def test_file_readers(spark, sf001):
@@ -74,7 +79,7 @@ def test_file_readers(spark, sf001):
 
     out = tempfile.mkdtemp(prefix="seatwise-files-")
     snapshot_jobs.publish_row_log_results(spark, sf001, out)
-    saved = files.read_result_files(spark, os.path.join(out, "city_slug=*", "run_id=*", "file_name=*", "*.txt"))
+    saved = files.read_result_files(spark, os.path.join(out, "*", "*.csv"))
     back = snapshots.load(saved)
     from seatwise.plans import rowlog_jobs
     want = {(r.url, r["rank"]) for r in rowlog_jobs.rank_row_log(spark, sf001).collect()}
