@@ -25,7 +25,7 @@ class Crawl:
         self.runs = read_table(spark, root, "runs")
         self.searches = read_table(spark, root, "searches")
         self.stamps = rowlog.run_stamps(self.runs, self.searches)
-        self._cache = {}
+        self._cache, self._stored = {}, set()
 
     @classmethod
     def from_frames(cls, spark, captures, runs, searches, rules=profile.CURRENT) -> "Crawl":
@@ -34,7 +34,7 @@ class Crawl:
         c.spark, c.root, c.rules = spark, None, rules
         c.captures, c.runs, c.searches = captures, runs, searches
         c.stamps = rowlog.run_stamps(runs, searches)
-        c._cache = {}
+        c._cache, c._stored = {}, set()
         return c
 
     def _get(self, name, build):
@@ -42,36 +42,40 @@ class Crawl:
             self._cache[name] = build()
         return self._cache[name]
 
-    def _saved(self, df: DataFrame) -> DataFrame:
-        """Materialise a reused intermediate once in the shared checkpoint folder,
-        so page parsing runs once per job and lineage stays short."""
+    def shared(self, *names: str) -> "Crawl":
+        """Store frames that a job uses more than once in the shared checkpoint
+        folder.  All others stay plans: no work starts before the caller's action."""
         checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        for name in names:
+            if name not in self._stored:
+                self._cache[name] = getattr(self, name).checkpoint(eager=True)
+                self._stored.add(name)
+        return self
 
     @property
     def links(self):
-        return self._get("links", lambda: self._saved(
-            pages.canonical_links(pages.detail_links(self.captures))))
+        return self._get("links", lambda: pages.canonical_links(pages.detail_links(self.captures)))
 
     @property
     def parsed_cards(self):
-        return self._get("parsed_cards", lambda: self._saved(pages.cards_from_links(self.links, self.stamps)))
+        return self._get("parsed_cards", lambda: pages.cards_from_links(self.links, self.stamps))
 
     @property
     def detail_pages(self):
-        return self._get("detail_pages", lambda: self._saved(pages.detail_pages(self.captures)))
+        return self._get("detail_pages", lambda: pages.detail_pages(self.captures))
 
     @property
     def cards(self):
-        return self._get("cards", lambda: self._saved(reconcile.union_pages(self.parsed_cards)))
+        # Numbering stores its rows, so the cards can be used again as they are.
+        return self._get("cards", lambda: reconcile.union_pages(self.parsed_cards))
 
     @property
     def outcomes(self):
-        return self._get("outcomes", lambda: self._saved(reconcile.resolve_attempts(self.detail_pages, self.rules)))
+        return self._get("outcomes", lambda: reconcile.resolve_attempts(self.detail_pages, self.rules))
 
     @property
     def details(self):
-        return self._get("details", lambda: self._saved(pages.details_from_pages(self.detail_pages, self.stamps)))
+        return self._get("details", lambda: pages.details_from_pages(self.detail_pages, self.stamps))
 
     @property
     def totals(self):
@@ -79,7 +83,9 @@ class Crawl:
 
     @property
     def completeness(self):
-        return self._get("completeness", lambda: reconcile.completeness(self.cards, self.totals))
+        # Counting needs no cards; they serve only if they are there already.
+        found = lambda: self.links.where(F.col("url").isNotNull()).select("run_id", "url").distinct()
+        return self._get("completeness", lambda: reconcile.completeness(self.cards if "cards" in self._cache else found(), self.totals))
 
     @property
     def pages(self):
@@ -87,13 +93,14 @@ class Crawl:
 
     @property
     def sets(self):
-        return self._get("sets", lambda: audit.page_url_sets(self.pages, self.links))
+        return self._get("sets", lambda: audit.page_url_sets(self.pages, self.shared("links").links))
 
     @property
     def progress(self):
         return self._get("progress", lambda: audit.progress(self.sets, self.totals))
 
     def listings(self) -> DataFrame:
+        self.shared("detail_pages", "outcomes")
         merged = reconcile.merge_card_detail(self.cards, self.outcomes, self.details, self.stamps, self.rules)
         failed = reconcile.fallback_rows(self.cards, self.outcomes, self.stamps, self.rules)
         return merged.unionByName(failed)
@@ -218,7 +225,7 @@ def resolve_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_card_detail(spark: SparkSession, root: str) -> DataFrame:
     """Cards merged with their successful listing pages."""
-    c = _crawl(spark, root)
+    c = _crawl(spark, root).shared("detail_pages")
     return reconcile.merge_card_detail(c.cards, c.outcomes, c.details, c.stamps)
 
 
@@ -381,7 +388,7 @@ def crawl_health(spark: SparkSession, root: str) -> DataFrame:
 
 def card_detail_drift(spark: SparkSession, root: str) -> DataFrame:
     """Card counts against listing-page counts, and the time between the two."""
-    c = _crawl(spark, root)
+    c = _crawl(spark, root).shared("detail_pages")
     ok = c.outcomes.where("ok").select("run_id", "url", F.col("capture_id").alias("_dcid"))
     cards = c.cards.select("run_id", "url", F.col("capture_id").alias("_lcid"),
                            F.col("quota").alias("card_quota"), F.col("applicants").alias("card_applicants"))

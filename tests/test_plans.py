@@ -44,3 +44,14 @@ def test_page_parsing_gets_a_narrow_input(spark, sf001):
     scan = [line for line in plan.splitlines() if "captures" in line and "ReadSchema" in line][0]
     assert "text" not in scan.split("ReadSchema")[1] and "html" in scan
     assert "EqualTo(kind,list)" in scan
+
+
+def test_card_and_page_parsing_start_no_job_of_their_own(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("parsing", "plans only")
+    try:
+        for job in (capture_jobs.parse_cards, capture_jobs.parse_details, capture_jobs.check_completeness, capture_jobs.resolve_attempts):
+            job(spark, sf001)
+        assert not tracker.getJobIdsForGroup("parsing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
