@@ -53,10 +53,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.nda
 
 
 def windows(texts: DataFrame, longest: int = 3) -> DataFrame:
-    """Counted windows of ``longest`` words: lang, w1, w2, ..., n.  Words that a
-    window lacks are empty.  A window can have several rows, one for each part
-    of a task that met it."""
-    names = [f"w{i + 1}" for i in range(longest)]
+    """Counted windows of ``longest`` words: head, w3, ..., n.  The head holds the
+    language and the first two words, parted by tabs: rows stay small and are
+    hashed fast.  Words that a window lacks are empty.  A window can have several
+    rows, one for each part of a task that met it."""
+    names = ["head", *[f"w{i}" for i in range(3, longest + 1)]]
 
     def counted(held: list) -> pa.RecordBatch:
         words = pa.chunked_array([w for w, _, _ in held]).combine_chunks().dictionary_encode()
@@ -78,8 +79,9 @@ def windows(texts: DataFrame, longest: int = 3) -> DataFrame:
         for column in columns[1:]:
             _, first, code, n = np.unique(code << 32 | column, return_index=True, return_inverse=True, return_counts=True)
         known = pa.concat_arrays([pa.array([""], pa.large_string()), words.dictionary])
-        out = [lang.dictionary.take(pa.array(columns[0][first]))] + [known.take(pa.array(c[first])) for c in columns[1:]]
-        return pa.RecordBatch.from_arrays([x.cast(pa.string()) for x in out] + [pa.array(n.astype(np.int64))], ["lang", *names, "n"])
+        out = [lang.dictionary.take(pa.array(columns[0][first])).cast(pa.large_string())] + [known.take(pa.array(c[first])) for c in columns[1:]]
+        out = [pa.compute.binary_join_element_wise(*out[:3], pa.scalar("\t", pa.large_string())), *out[3:]]
+        return pa.RecordBatch.from_arrays([x.cast(pa.string()) for x in out] + [pa.array(n.astype(np.int64))], [*names, "n"])
 
     def sliced(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (rows.slice(at, 1 << 16) for at in range(0, len(rows), 1 << 16))
@@ -98,7 +100,7 @@ def windows(texts: DataFrame, longest: int = 3) -> DataFrame:
         if held:
             yield from sliced(counted(held))
 
-    schema = ", ".join(f"{c} string" for c in ["lang", *names]) + ", n long"
+    schema = ", ".join(f"{c} string" for c in names) + ", n long"
     return texts.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(count, schema)
 
 
@@ -113,16 +115,19 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     count as ``und``; null and empty texts add nothing; other columns of
     ``docs`` are not read."""
     ship_package(docs.sparkSession)
-    names = [f"w{i + 1}" for i in range(longest)]
     total = F.sum("n").alias("n")
-    # Windows that begin with the same two words meet in one task, so only the
-    # sums for single words and languages need a further shuffle.
-    counts = windows(docs, longest).repartition("lang", *names[:2])
-    levels = []
+    last = lambda c: F.substring_index(c, "\t", -1)
+    before = lambda c: F.left(c, F.length(c) - F.length(last(c)) - 1)
+    head, first = F.col("head"), F.col("first")
+    # Windows with the same head meet in one task, so only the sums for single
+    # words and languages need a further shuffle.
+    counts, levels = windows(docs, longest).repartition("head"), []
     for size in range(longest, 1, -1):
-        counts = counts.groupBy("lang", *names[:size]).agg(total)
-        levels.append(counts.where(F.col("n") >= least).select("lang", F.array(*names[:size]).alias("words"), "n"))
-    short = counts.rollup("lang", "w1").agg(total, F.grouping_id().alias("level"))
+        more = [f"w{i}" for i in range(3, size + 1)]
+        counts = counts.groupBy("head", *more).agg(total)
+        levels.append(counts.where(F.col("n") >= least).select(before(before(head)).alias("lang"), F.array(last(before(head)), last(head), *more).alias("words"), "n"))
+    short = counts.groupBy(before(head).alias("first")).agg(total).select(before(first).alias("lang"), last(first).alias("w1"), "n") \
+        .rollup("lang", "w1").agg(total, F.grouping_id().alias("level"))
     levels.append(short.where(f"level = 1 or level = 0 and n >= {least}").select("lang", F.when(F.col("level") == 0, F.array("w1")).otherwise(F.array()).alias("words"), "n"))
     # Padded windows go only now: all levels then read the same shuffled windows.
     found = stored(reduce(DataFrame.union, levels), "phrases").where("not array_contains(words, '')").withColumn("size", F.size("words")).withColumn("phrase", F.array_join("words", " "))
