@@ -21,9 +21,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     rejected = stored(text_quality.verdicts(docs, labels).where("not accepted").select("doc_id", "text_id", "lang"), "rejected")
     # Texts that are surely not among the rejected stay where they are.
-    split = marked(docs.withColumn("text_id", text_quality.text_id("text")), rejected, "text_id", "_maybe")
+    split = marked(docs.withColumn("_id", text_quality.text_id("text")), rejected.withColumnRenamed("text_id", "_id"), "_id", "_maybe")
     moved, out = split.where("_maybe"), rejected.toDF("_doc", "_text", "_lang")
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text")) & F.col("lang").eqNullSafe(F.col("_lang"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_id") == F.col("_text")) & F.col("lang").eqNullSafe(F.col("_lang"))
     return split.where("not _maybe").select(docs.columns).union(moved.join(out, same, "left_anti").select(docs.columns))
 
 
@@ -34,15 +34,17 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; of repeated rows, one.  Rows without doc_id stay."""
+    """One document of each group of near copies; of repeated rows, one.  Rows without
+    doc_id stay, and so do different texts under one doc_id."""
     groups = near_duplicates.near_duplicates(docs).where("doc_id is not null")
-    rows = groups.groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
+    rows = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     doubtful = stored(rows.where("not kept or rows > 1"), "copies")
     # Most documents are no copies: they stay where they are, and only the others move.
     split = marked(docs, doubtful, "doc_id", "_maybe")
     moved = split.where("_maybe").select(docs.columns)
     single = moved.join(doubtful.select("doc_id"), "doc_id", "left_anti")
-    repeated = moved.join(doubtful.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    repeated = moved.join(doubtful.where("kept").select("doc_id"), "doc_id", "left_semi") \
+        .withColumn("_id", F.sha2("text", 256)).dropDuplicates(["doc_id", "_id"])
     return split.where("not _maybe").select(docs.columns).union(single.select(docs.columns)).union(repeated.select(docs.columns))
 
 
