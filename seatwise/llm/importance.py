@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.llm.work_tables import stored
 from seatwise.operators.ordering import number_within
 from seatwise.session import ship_package
 
@@ -152,7 +153,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     noise = F.floor(-1000 * F.log(-F.log((hashed + 0.5) / 4294967296)))
     scored = docs.select("doc_id", weigh("text", gains).alias("w")) \
         .select("doc_id", "w.n_features", "w.weight", (F.col("w.weight") + noise).alias("score"), (F.col("w.n_words") >= least_words).alias("long"))
-    ranked = number_within(scored, ["long"], [F.desc("score"), F.asc("doc_id")], "place")
+    # Sorting reads its input twice: texts are weighed once, and small rows stored.
+    ranked = number_within(stored(scored, "weights"), ["long"], [F.desc("score"), F.asc("doc_id")], "place")
     drawn = ranked.groupBy("long").agg(F.expr(f"count(*) * {percent} div 100").alias("most"))
     rank = F.when(F.col("long") & (F.col("place") <= F.col("most")), F.col("place"))
     return ranked.join(drawn, "long").select("doc_id", "n_features", "weight", "score", rank.alias("rank"))
