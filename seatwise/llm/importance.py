@@ -79,11 +79,9 @@ def _buckets(joined: bytes, starts: np.ndarray, length: np.ndarray, pair: np.nda
     data = np.frombuffer(joined, dtype=np.uint8)[np.repeat(starts, short) + place]
     adds = np.bitwise_xor.reduceat(_ADDS[np.repeat(short, short) - 1 - place, data], first)
     a, b = adds[pair], short[pair + 1]
-    for_b = _LATER[b + 1]
-    rows = np.arange(len(pair))
     moved = np.zeros(len(pair), dtype=np.uint32)
     for i in range(4):
-        moved ^= for_b[rows, i, (a >> np.uint32(8 * i)) & np.uint32(255)]
+        moved ^= _LATER[b + 1, i, (a >> np.uint32(8 * i)) & np.uint32(255)]
     both = moved ^ _ADDS[b, 32] ^ adds[pair + 1] ^ _ZEROS[short[pair] + 1 + b]
     out = np.concatenate([adds ^ _ZEROS[short], both])
     long = length > _SHORT
