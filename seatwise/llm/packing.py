@@ -12,9 +12,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,34 +24,68 @@ from seatwise.llm.byte_bpe import rank_file
 from seatwise.llm.work_tables import stored
 from seatwise.session import ship_package
 
-#: Words that a task remembers, and the bytes of ids that it hands on at a time.
-MOST_WORDS, BLOCK_BYTES = 200_000, 4 << 20
+#: Pieces that a task remembers, how many it tokenizes at a time, and the bytes of
+#: text and of ids that it holds at a time.
+MOST_PIECES, AT_ONCE, BLOCK_BYTES = 400_000, 2000, 4 << 20
+#: Letters whose case and composition are the same to Python and the tokenizer.
+_LETTERS = "a-z\xdf-\xf6\xf8-\xff"
+_PLAIN = re.compile(r"[\t\n\r -~\xc0-\xd6\xd8-\xf6\xf8-\xff]*")
+#: What the tokenizer's own pattern finds in lower-case plain text.
+_PIECE = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
 #: Separators that end a word for Python but not for the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
-    """Tokenizes word by word and remembers the words.
+    """Tokenizes distinct pieces of text once and remembers them.
 
-    Fit for tokenizers that drop white space and never join across it."""
+    Fit for lower-casing tokenizers that split text into contractions, letters,
+    single digits and other marks, and close each of these with a token that
+    ends in ``</w>``.  Words with characters beyond plain Latin text are
+    given to the tokenizer whole."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if _SEPARATORS.search(text):
-            return self._encode([text])[0]
-        found, words = text.split(), self.words
-        if len(words) > MOST_WORDS:
-            words.clear()
-        new = list(set(found).difference(words))
-        words.update(zip(new, self._encode(new)))
-        return b"".join(map(words.__getitem__, found))
+        self.known: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Tokenize plain pieces, many in one text: it is cut again behind each closing token."""
+        for i in range(0, len(pieces), AT_ONCE):
+            some = pieces[i:i + AT_ONCE]
+            ids = self._ids([" ".join(some)])[0]
+            ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
+            data = ids.tobytes()
+            self.known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        found: list[list[str]] = []
+        other: set[str] = set()
+        for text in texts:
+            if _PLAIN.fullmatch(text):
+                found.append(_PIECE.findall(text.lower()))
+                continue
+            pieces: list[str] = []
+            for word in [text] if _SEPARATORS.search(text) else text.split():
+                if _PLAIN.fullmatch(word):
+                    pieces += _PIECE.findall(word.lower())
+                else:
+                    pieces.append(word)
+                    other.add(word)
+            found.append(pieces)
+        if len(self.known) > MOST_PIECES:
+            self.known.clear()
+        new = set().union(*found).difference(self.known)
+        self._learn(list(new - other))
+        whole = list(new & other)
+        self.known.update(zip(whole, (ids.tobytes() for ids in self._ids(whole))))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in found]
 
 
 @lru_cache(maxsize=2)
@@ -69,27 +105,19 @@ def tokenize(docs: DataFrame, end: int, name: str, folder: str | None) -> DataFr
     last = np.array([end], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The words go with the task: idle workers hold none.
+        # What is remembered goes with the task: idle workers hold nothing.
         encode, before = WordTokenizer(_tokenizer(rank_file(name, folder))).encode, 0
         for batch in batches:
-            rows: list[tuple] = []
-            held = 0
-
-            def out() -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                                                  ["part", "before", "doc_id", "ids"])
-
-            for part, doc, text in zip(*batch.columns):
-                text = text.as_py()
-                ids = (encode(text) if text else b"") + last
-                rows.append((part.as_py(), before, doc.as_py(), ids))
-                before += len(ids) // 4
-                held += len(ids)
-                if held > BLOCK_BYTES:
-                    yield out()
-                    rows, held = [], 0
-            if rows:
-                yield out()
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+            block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+            for first, stop in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]):
+                part, doc, text = batch.slice(first, stop - first).columns
+                ids = [i + last for i in encode([t or "" for t in text.to_pylist()])]
+                counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+                places = before + np.cumsum(counts) - counts
+                before += int(counts.sum())
+                yield pa.RecordBatch.from_arrays([part, pa.array(places), doc.cast(pa.int64()), pa.array(ids, pa.binary())],
+                                                 ["part", "before", "doc_id", "ids"])
 
     return docs.select(F.spark_partition_id().alias("part"), "doc_id", "text") \
         .mapInArrow(run, "part int, before long, doc_id long, ids binary")
