@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.work_tables import marked, stored
 from seatwise.session import ship_package
 
 END = b"\r\n\r\n"
@@ -25,8 +26,9 @@ VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 #: Payloads below this many bytes are always written in full.
 LEAST_REVISIT = 100
-#: Pages in one archive file at most; a reading task holds one file.
-FILE_PAGES = 2000
+#: A reading task holds one archive file, so larger pages share a file with fewer
+#: others: (bytes of a page up to which, pages in a file at most).
+FILE_PAGES = ((1 << 16, 2000), (1 << 20, 120), (1 << 24, 8), (1 << 31, 1))
 RECORD = ("file string, at long, record_id string, type string, url string, refers_to string, "
           "payload_bytes long, payload_digest string, payload binary, gap_bytes long, problem string")
 
@@ -39,9 +41,12 @@ def write_pages(pages: DataFrame, path: str) -> None:
     null url is left out."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")) \
         .withColumns({"digest": F.sha2("html", 256), "size": F.octet_length("html")})
-    first = rows.where(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").select("digest", "first")
-    rows = rows.join(first, "digest", "left")
+    first = stored(rows.where(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").select("digest", "first"), "repeated-pages")
+    # Pages whose digest surely does not repeat are written where they are read.
+    split = marked(rows, first, "digest", "_maybe")
+    repeated = split.where("_maybe").join(first, "digest", "left").select(*rows.columns, "first")
+    rows = split.where("not _maybe").select(*rows.columns, F.lit(None).cast(first.schema["first"].dataType).alias("first")).union(repeated)
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))
@@ -54,7 +59,13 @@ def write_pages(pages: DataFrame, path: str) -> None:
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first"), F.lit(
             ">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit("\r\n\r\n"))
-    rows.select(F.concat(head, block)).write.option("lineSep", END.decode()).option("maxRecordsPerFile", FILE_PAGES).text(path)
+    least = [0] + [most for most, _ in FILE_PAGES[:-1]]
+    kind = F.size(F.filter(F.array(*map(F.lit, least)), lambda x: x <= F.octet_length(F.coalesce("html", F.lit("")))))
+    for k in sorted(r[0] for r in pages.select(kind).distinct().collect()) or [1]:
+        most = least[k] if k < len(least) else 1 << 31
+        part = rows.where((F.col("size") >= least[k - 1]) & (F.col("size") < most))
+        part.select(F.concat(head, block)).write.option("lineSep", END.decode()).option("maxRecordsPerFile", FILE_PAGES[k - 1][1]) \
+            .text(f"{path}/size-{k}")
 
 
 def _headers(data: bytes) -> dict[str, str]:
@@ -107,6 +118,25 @@ def _plain(data: bytes, base: int = 0, fixed: bool = False) -> Iterator[dict]:
         at = after
 
 
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """All that the gzip member at ``at`` yields, the place after it, and what is wrong with it."""
+    unzip, out, step = zlib.decompressobj(31), [], 1 << 16
+    while at < len(data):
+        before = unzip.copy() if step > 1 else None
+        chunk = data[at:at + step]
+        try:
+            out.append(unzip.decompress(chunk))
+        except zlib.error as error:
+            if before is None:
+                return b"".join(out), at, f"gzip: {error}"
+            unzip, step = before, 1  # up to the very byte that is wrong
+            continue
+        at += len(chunk)
+        if unzip.eof:
+            return b"".join(out), at - len(unzip.unused_data), None
+    return b"".join(out), at, "gzip: cut off"
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """Every record of an archive that can be recovered, and every gap.
 
@@ -115,16 +145,14 @@ def salvage(data: bytes) -> Iterator[dict]:
     at = 0
     while at < len(data):
         if data.startswith(MEMBER, at):
-            unzip = zlib.decompressobj(31)
-            try:
-                plain = unzip.decompress(data[at:])
-                if not unzip.eof:
-                    raise zlib.error("cut off")
-                yield from _plain(plain, at, fixed=True)
-                at = len(data) - len(unzip.unused_data)
+            plain, stop, problem = _member(data, at)
+            found = _plain(plain, at, fixed=True)
+            if problem is None:
+                yield from found
+                at = stop
                 continue
-            except zlib.error as error:
-                problem = f"gzip: {error}"
+            # The gap below stands for all that the member did not yield.
+            yield from (record for record in found if "gap_bytes" not in record)
         elif VERSION.match(data, at):
             stop = at
             while (record := _record(data, stop))[0] is not None:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -96,6 +97,21 @@ def test_salvage_recovers_what_follows_damage():
     assert [r["record_id"] for r in found if "gap_bytes" not in r] == ["<0>", "<2>", "<3>"]
     assert sum(r.get("gap_bytes", 0) for r in found) == len(members[1])
     assert list(warc.salvage(b"")) == []
+    # One member that holds all records, cut off: what came before the cut stays.
+    whole = gzip.compress(b"".join(record(i, random.Random(i).randbytes(500)) for i in range(9)))
+    found = list(warc.salvage(whole[:len(whole) // 2]))
+    assert [r["record_id"] for r in found[:-1]] == [f"<{i}>" for i in range(len(found) - 1)] and len(found) > 4
+    assert found[-1]["problem"] == "gzip: cut off" and found[-1]["gap_bytes"] == len(whole) // 2
+
+
+def test_pages_of_all_sizes_come_back(spark, tmp_path):
+    rows = [(i, None, "x" * n + str(i // 2)) for i, n in enumerate([10, 10, 70_000, 70_000, 2_000_000, 2_000_000, 65_535, 0])]
+    warc.write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    found = {r["record_id"]: r for r in warc.read_archives(spark, str(tmp_path / "w")).drop("payload").collect()}
+    assert {int(k[10:-1]): r["payload_digest"] for k, r in found.items()} == {i: hashlib.sha256(h.encode()).hexdigest() for i, _, h in rows}
+    assert {k for k, r in found.items() if r["type"] == "revisit"} == {"<urn:page:3>", "<urn:page:5>"}
+    warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_rules_and_aliases(spark):
