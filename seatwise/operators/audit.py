@@ -4,7 +4,7 @@ controls.  Page-level tables hold one narrow row per results page."""
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,3 +153,20 @@ def next_controls(ctrls: DataFrame, pages: DataFrame) -> DataFrame:
     return pages.join(best, "capture_id", "left").select(
         "capture_id", "run_id", "page_no", F.col("_b.pos").alias("pos"),
         F.col("_b.tier").alias("tier"), F.col("_b.text").alias("text"))
+
+
+def field_coverage(records: DataFrame, captures: DataFrame, kind: str, fields: list[str]) -> DataFrame:
+    """Per day and field, how many parsed records there are and how many hold a value,
+    beside the share over all earlier days.
+
+    ``records`` carry capture_id and ``fields``.  They are counted for each capture
+    first, so only counts meet the captures' times.  Repeated deliveries count once."""
+    found = records.groupBy("capture_id").agg(F.count("*").alias("records"), *[F.count(f).alias(f) for f in fields])
+    days = captures.groupBy("capture_id").agg(F.to_date(F.min("captured_at")).alias("day"))
+    daily = found.join(days, "capture_id").groupBy("day").agg(F.sum("records").alias("records"), *[F.sum(f).alias(f) for f in fields])
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("found")) for f in fields])
+    # One row a day for each field.
+    before = Window.partitionBy("field").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return daily.select("day", "records", F.inline(pairs)).select(
+        F.lit(kind).alias("kind"), "day", "field", "records", "found", (F.col("found") / F.col("records")).alias("found_share"),
+        (F.sum("found").over(before) / F.sum("records").over(before)).alias("earlier_share"))

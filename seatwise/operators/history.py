@@ -6,14 +6,14 @@ listing into one best-known record, and follow listings over the runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise import profile, schema
 from seatwise.functions.text import casefold, normalize_ws, slugify
 from seatwise.functions.time import format_compact
 from seatwise.functions.urls import canonical_url
-from seatwise.operators import rowlog, scoring
+from seatwise.operators import rowlog, scoring, search
 from seatwise.operators.ordering import number_within, prefix_within, top_within
 from seatwise.session import checkpoint_root
 
@@ -134,3 +134,74 @@ def lifetimes(sightings: DataFrame, runs: DataFrame) -> DataFrame:
         "url", F.col("_first.run_id").alias("first_run"), F.col("_last.run_id").alias("last_run"),
         F.col("_first.scraped_at").alias("first_seen"), F.col("_last.scraped_at").alias("last_seen"), "seen",
         (F.col("_between") - inner).alias("missed_between"), "missed_since")
+
+
+def places(listings: DataFrame) -> DataFrame:
+    """How contested every place is for each programme and education level.
+
+    A listing counts once in each combination of its place, programmes and levels.
+    Labels that differ only in case or white space are one and show their smallest
+    spelling.  Listings are summed before anything else, so that all later steps
+    work on combinations of labels, whose number does not grow with the listings."""
+    fold = lambda c: casefold(normalize_ws(c))
+    kinds = {"program": "program_list", "level": "level_list", "location": "_places"}
+    rows = rowlog.repaired(listings.select("title", "organizer", "location", "address", "programs", "education", "days_off", "quota", "applicants")) \
+        .withColumn("_places", F.array("location"))
+    # Each label once in a listing, with its smallest spelling there.
+    spelled = lambda c: F.transform(F.filter(F.array_distinct(F.transform(c, fold)), lambda k: k != ""), lambda k: F.struct(
+        k.alias("key"), F.array_min(F.filter(F.transform(c, lambda x: normalize_ws(x)), lambda x: fold(x) == k)).alias("name")))
+    rows = rows.select("quota", "applicants", *[spelled(c).alias(kind) for kind, c in kinds.items()])
+    for kind in kinds:
+        rows = rows.withColumn(kind, F.explode(kind))
+    both = (F.col("quota") > 0) & F.col("applicants").isNotNull()
+    known = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    sums = rows.groupBy(*[F.col(f"{kind}.key").alias("_" + kind) for kind in kinds]).agg(
+        *[F.min(f"{kind}.name").alias(kind) for kind in kinds], F.count("*").alias("listings"), known("quota").alias("seats"),
+        known("applicants").alias("applicants"), F.sum(F.when(both, F.col("quota"))).alias("_seats"), F.sum(F.when(both, F.col("applicants"))).alias("_rivals"))
+    for kind in kinds:
+        sums = sums.withColumn(kind, F.min(kind).over(Window.partitionBy("_" + kind)))
+    field = Window.partitionBy("_program", "_level")
+    sums = sums.withColumns({"applicants_per_seat": F.col("_rivals") / F.col("_seats"),
+                             "overall_per_seat": F.sum("_rivals").over(field) / F.sum("_seats").over(field)})
+    order = field.orderBy(F.asc_nulls_last("applicants_per_seat"), F.desc("seats"), "location")
+    return sums.select("program", "level", "location", F.row_number().over(order).cast("long").alias("place_rank"), "listings", "seats",
+                       "applicants", "applicants_per_seat", "overall_per_seat")
+
+
+def band_moves(results: DataFrame) -> DataFrame:
+    """How often a listing's competition band became which other one, by the whole
+    weeks between two sightings that follow each other.
+
+    The band comes from a sighting's own counts; sightings without a band or
+    time are passed over."""
+    seen = results.where(F.col("scraped_at").isNotNull()) \
+        .select("url", "scraped_at", "source", scoring.band_expr(scoring.ratio_expr()).alias("band")).where("band is not null")
+    following = F.lead(F.struct("scraped_at", "band")).over(Window.partitionBy("url").orderBy("scraped_at", "source"))
+    weeks = F.floor(F.extract(F.lit("DAY"), F.col("_next.scraped_at") - F.col("scraped_at")) / 7)
+    moves = seen.withColumn("_next", following).where("_next is not null") \
+        .groupBy(weeks.alias("weeks"), "band", F.col("_next.band").alias("later_band")).agg(F.count("*").alias("pairs"))
+    return moves.withColumn("share", F.col("pairs") / F.sum("pairs").over(Window.partitionBy("weeks", "band")))
+
+
+def closed(sightings: DataFrame, runs: DataFrame, complete: DataFrame) -> DataFrame:
+    """The URLs that a later, complete run of one of their searches no longer saw.
+
+    ``sightings`` are distinct (run_id, url), ``runs`` have search_id and scraped_at,
+    ``complete`` the run_id of runs whose listings were all collected.  The last
+    sighting is the last of all runs, so any later run missed the URL: each search's
+    latest complete run is all that has to be compared."""
+    order = F.struct("scraped_at", "run_id")
+    seen = sightings.join(runs, "run_id").groupBy("url", "search_id").agg(F.max(order).alias("_last"))
+    latest = runs.join(complete.select("run_id").distinct(), "run_id").groupBy("search_id").agg(F.max(order).alias("_complete"))
+    ends = seen.join(latest, "search_id", "left").groupBy("url").agg(F.max("_last").alias("_last"), F.max("_complete").alias("_complete"))
+    return ends.where(F.col("_complete") > F.col("_last")).select("url")
+
+
+def open_results(listings: DataFrame, searches: DataFrame, gone: DataFrame) -> DataFrame:
+    """Every valid search's fitting listings that are not ``gone``, from least to most contested."""
+    shown = ["title", "organizer", "location", "education", "programs", "quota", "applicants", "ratio", "chance_pct", "band", "last_seen"]
+    rows = listings.join(gone, "url", "left_anti").withColumn("_row", F.struct("url", *shown))
+    fixed = rowlog.repaired(rows).select("_row", "location", "level_list", "program_list")
+    # A listing meets a search once for each programme they share.
+    found = search.fits(fixed, search.filters(searches)).select("search_id", "_row.*").dropDuplicates(["search_id", "url"])
+    return number_within(found, ["search_id"], scoring.listing_order(), "rank").select("search_id", "rank", "url", *shown)

@@ -490,3 +490,16 @@ def page_diagnostic(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("n_usable", F.lit(0)).cast("long").alias("n_usable"),
                       F.coalesce("has_next", F.lit(False)).alias("has_next"),
                       F.coalesce("api_calls", F.lit(0)).cast("long").alias("api_calls"))
+
+
+CARD_FIELDS = ["title", "location", "education", "workdays", "quota", "applicants", "days_off"]
+DETAIL_FIELDS = CARD_FIELDS + ["organizer", "address", "programs", "description", "qualification", "skills"]
+
+
+def layout_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Day by day, how often each field is found on listing pages and on cards: a sudden
+    fall means that the portal's layout has changed."""
+    c = _crawl(spark, root)
+    fetched = c.captures.where("error is null").select("capture_id", "captured_at")
+    return audit.field_coverage(c.details, fetched, "detail", DETAIL_FIELDS) \
+        .unionByName(audit.field_coverage(c.parsed_cards, c.captures, "card", CARD_FIELDS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.urls import canonical_url
 from seatwise.operators import history, rowlog
 from seatwise.plans.capture_jobs import Crawl, strict_city_ranking
-from seatwise.sources import snapshots
+from seatwise.sources import sinks, snapshots
 from seatwise.sources.tables import read_table
 
 
@@ -40,11 +40,11 @@ def less_contested_alternatives(spark: SparkSession, root: str) -> DataFrame:
     return history.alternatives(opening_register(spark, root))
 
 
-def run_sightings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def run_sightings(spark: SparkSession, root: str, crawl: Crawl | None = None) -> tuple[DataFrame, DataFrame]:
     """The distinct (run_id, url) each run saw, and the runs that were kept in any form.
 
     A run's results pages come first, then its row log, then its published files."""
-    crawl = Crawl(spark, root)
+    crawl = crawl or Crawl(spark, root)
     listed = crawl.captures.where("kind = 'list'").select("run_id").distinct()
     rows = read_table(spark, root, "scraped_rows").select("run_id", "url").distinct().join(listed, "run_id", "left_anti")
     kept = listed.union(rows.select("run_id").distinct())
@@ -79,3 +79,29 @@ def seat_trend_by_city(spark: SparkSession, root: str) -> DataFrame:
     before = F.lag("applicants_per_seat").over(Window.partitionBy("search_city").orderBy("month"))
     return months.join(sources, same).select(months["search_city"], months["month"], "runs", "listings", "seats", "applicants", "applicants_per_seat") \
         .withColumn("change", F.col("applicants_per_seat") - before)
+
+
+def where_to_apply(spark: SparkSession, root: str) -> DataFrame:
+    """For every programme and level, the places from least to most contested."""
+    return history.places(opening_register(spark, root))
+
+
+def ranking_shelf_life(spark: SparkSession, root: str) -> DataFrame:
+    """How listings move between competition bands as weeks pass."""
+    return history.band_moves(all_run_results(spark, root))
+
+
+def open_search_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every configured search answered from all that was ever collected, without crawling again.
+
+    Only a complete later run proves that a listing was closed."""
+    crawl = Crawl(spark, root).shared("links")  # for the sightings and for completeness
+    seen, _ = run_sightings(spark, root, crawl)
+    runs = read_table(spark, root, "runs").select("run_id", "search_id", "scraped_at")
+    gone = history.closed(seen, runs, crawl.completeness.where("published"))
+    return history.open_results(opening_register(spark, root), read_table(spark, root, "searches"), gone)
+
+
+def publish_search_lists(spark: SparkSession, root: str, out_dir: str) -> int:
+    """Write every search's open listings as a CSV file of its own."""
+    return sinks.write_search_lists(open_search_results(spark, root), out_dir)

@@ -71,10 +71,25 @@ def write_csv_files(ranked: DataFrame, stamps: DataFrame, out_dir: str, layout:
 
     Rows are sorted by file and rank over all tasks, so no run is gathered into
     one value; the parts of a run that was cut between tasks are joined in order."""
-    spark = ranked.sparkSession
     lines = ranked.select("run_id", "rank", csv_line(layout).alias("value"))
     header = lines.select("run_id").distinct().select("run_id", F.lit(0).cast("long").alias("rank"), F.lit(_header(layout)).alias("value"))
-    rows = lines.unionByName(header).join(csv_names(stamps), "run_id")
+    return _write_sorted(lines.unionByName(header).join(csv_names(stamps), "run_id"), out_dir)
+
+
+def write_search_lists(lists: DataFrame, out_dir: str) -> int:
+    """Write each search's ranked listings as ``out_dir/searches/{search_id}.csv`` in rank
+    order, and return how many files were written.  Other files stay as they are."""
+    fields = [f for f in lists.schema if f.name != "search_id"]
+    value = F.concat_ws(",", *[csv_field(F.col(f.name), f.dataType) for f in fields])
+    lines = lists.select("search_id", "rank", value.alias("value"))
+    header = lines.select("search_id").distinct().select("search_id", F.lit(0).cast("long").alias("rank"), F.lit(_header([f.name for f in fields])).alias("value"))
+    return _write_sorted(lines.unionByName(header).withColumns({
+        "city_slug": F.lit("searches"), "file_name": F.concat("search_id", F.lit(".csv"))}), out_dir)
+
+
+def _write_sorted(rows: DataFrame, out_dir: str) -> int:
+    """One file ``out_dir/{city_slug}/{file_name}`` of each file's lines ``value`` by ``rank``."""
+    spark = rows.sparkSession
     parts, order = scratch_path(spark, "csv"), ["city_slug", "file_name", "rank"]
     rows.repartitionByRange(*order).sortWithinPartitions(*order).select("value", "city_slug", "file_name") \
         .write.option("lineSep", "\n").partitionBy("city_slug", "file_name").text(parts)
