@@ -21,6 +21,10 @@ from seatwise.llm.work_tables import stored
 from seatwise.session import ship_package
 
 GROUPS = 2
+#: Queries and vectors that meet in one task; every vector is sent once for each block of queries.
+BLOCK = 16384
+#: Queries that are multiplied with a block of vectors at a time.
+TOGETHER = 64
 
 
 def exact_top(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, groups: int = GROUPS) -> DataFrame:
@@ -34,48 +38,68 @@ def exact_top(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, groups
     rows = blocked.usable(vectors, zero=True).withColumn("v", F.transform("v", lambda x: F.floor(x * scale)))
     rows = stored(rows, "integer-vectors")
     n, q = rows.select(F.count("*"), F.count_if(is_query)).first()
-    vector_blocks, query_blocks = (max(1, -(-m // size)) for m, size in ((n, blocked.VECTOR_BLOCK), (q, blocked.QUERY_BLOCK)))
     upto = lambda m: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long")))
     width = F.ceil(F.col("size") / groups).cast("int")
     part = F.slice("v", F.col("g").cast("int") * width + 1, width)
-    lists = rows.withColumn("vb", blocked.blocks(n, blocked.VECTOR_BLOCK)).withColumn("g", upto(groups)) \
-        .select("vec_id", "size", "g", "vb", part.alias("part")).where(F.size("part") > 0).withColumn("qb", upto(query_blocks))
-    queries = rows.where(is_query).withColumn("qb", blocked.blocks(q, blocked.QUERY_BLOCK))
-    keys = ("size", "g", "qb", "vb")
+    data = rows.withColumn("vb", blocked.blocks(n, BLOCK)).withColumn("qb", upto(max(1, -(-q // BLOCK))))
+    lists = data.withColumn("g", upto(groups)).select("vec_id", "size", "g", "qb", "vb", part.alias("part")).where(F.size("part") > 0)
+    queries = rows.where(is_query).withColumn("qb", blocked.blocks(q, BLOCK))
 
-    def gather(asked: DataFrame) -> DataFrame:
-        """Entries (query_id, vec_id) from every list: the best k, or all from the query's ``bar`` on."""
-
-        def entries(left: pa.Table, right: pa.Table) -> pa.Table:
-            found: list[tuple[np.ndarray, np.ndarray]] = []
-            if len(left) and len(right):
-                size = len(right.column("part")[0])
-                x = blocked.matrix(right.column("part"), size).astype(np.float64)
-                ids, bars = right.column("vec_id").to_numpy(), left.column("bar").to_numpy()
-                for query, v, bar in zip(left.column("vec_id").to_pylist(), blocked.matrix(left.column("part"), size), bars):
-                    scores = x @ v.astype(np.float64)  # whole numbers, exact in doubles
+    def entries(left: pa.Table, right: pa.Table) -> pa.Table:
+        """From one list the ids of the best k of each query, or of all from its ``bar`` on."""
+        found: list[np.ndarray] = []
+        if len(left) and len(right):
+            width = len(right.column("part")[0])
+            x = blocked.matrix(right.column("part"), width).astype(np.float64).T
+            asked = blocked.matrix(left.column("part"), width).astype(np.float64)
+            ids, own, bars = (t.to_numpy() for t in (right.column("vec_id"), left.column("vec_id"), left.column("bar")))
+            for i in range(0, len(asked), TOGETHER):
+                # Whole numbers, exact in doubles.
+                for scores, query, bar in zip(asked[i:i + TOGETHER] @ x, own[i:], bars[i:]):
                     scores[ids == query] = -np.inf
-                    rows = np.flatnonzero(scores >= bar) if np.isfinite(bar) else blocked.best(ids, scores, k)
-                    rows = rows[scores[rows] > -np.inf]
-                    found.append((np.full(len(rows), query), ids[rows]))
-            one, two = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, dtype=np.int64),) * 2
-            return pa.table({"query_id": pa.array(one, pa.int64()), "vec_id": pa.array(two, pa.int64())})
+                    if np.isfinite(bar):
+                        found.append(ids[scores >= bar])
+                    else:
+                        top = np.argpartition(scores, -k)[-k:] if len(ids) > k else np.arange(len(ids))
+                        found.append(ids[top[scores[top] > -np.inf]])
+        rows = left.slice(0, len(found))
+        return pa.table({"query_id": rows.column("vec_id").cast(pa.int64()), "size": rows.column("size"), "qb": rows.column("qb"),
+                         "vb": rows.column("vb"), "ids": pa.array(found, pa.list_(pa.int64()))})
+
+    def settle(left: pa.Table, right: pa.Table) -> pa.Table:
+        """The best k by full score among the ids that the lists have given for each query."""
+        found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, dtype=np.int64),) * 3]
+        if len(left) and len(right):
+            size = left.column("size")[0].as_py()
+            x, ids = blocked.matrix(right.column("v"), size).astype(np.float64), right.column("vec_id").to_numpy()
+            known, place = np.unique(ids, return_inverse=True)
+            for query, v, given in zip(left.column("query_id").to_pylist(), blocked.matrix(left.column("w"), size), left.column("ids")):
+                listed = np.zeros(len(known), dtype=bool)
+                listed[np.searchsorted(known, given.values.to_numpy())] = True
+                rows = np.flatnonzero(listed[place])
+                scores = x[rows] @ v.astype(np.float64)
+                best = blocked.best(ids[rows], scores, k)
+                found.append((np.full(len(best), query), ids[rows[best]], scores[best].astype(np.int64)))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(np.concatenate(c), pa.int64()) for c in zip(*found)))))
 
+    def search(asked: DataFrame) -> DataFrame:
+        """The k highest full scores of each query among what its lists give."""
         sides = asked.withColumn("g", upto(groups)).select("vec_id", "size", "g", "qb", part.alias("part"), "bar") \
-            .where(F.size("part") > 0).withColumn("vb", upto(vector_blocks))
+            .where(F.size("part") > 0).withColumn("vb", upto(max(1, -(-n // BLOCK))))
         sides = sides.toDF(*sides.columns)  # both sides come from one table
-        return sides.groupBy(*keys).cogroup(lists.groupBy(*keys)).applyInArrow(entries, "query_id long, vec_id long").distinct()
-
-    def resolve(pairs: DataFrame) -> DataFrame:
-        """The same pairs with their full scores."""
-        one = rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("w"))
-        score = F.aggregate(F.zip_with("v", "w", lambda a, b: a * b), F.lit(0).cast("long"), lambda s, x: s + x)
-        return pairs.join(one, "query_id").join(rows.select("vec_id", "v"), "vec_id").select("query_id", "vec_id", score.alias("score"))
+        keys = ("size", "g", "qb", "vb")
+        given = sides.groupBy(*keys).cogroup(lists.groupBy(*keys)) \
+            .applyInArrow(entries, "query_id long, size int, qb long, vb long, ids array<long>")
+        # One row for each query and block, with no more ids than the block has vectors.
+        given = given.groupBy("query_id", "size", "qb", "vb").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
+        given = given.join(queries.select(F.col("vec_id").alias("query_id"), "size", F.col("v").alias("w")), ["query_id", "size"])
+        keys = ("size", "qb", "vb")
+        return ranked(given.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(settle, "query_id long, vec_id long, score long"), k)
 
-    first = ranked(resolve(gather(queries.withColumn("bar", F.lit(float("-inf"))))), k)
+    first = search(queries.withColumn("bar", F.lit(float("-inf"))))
     # With fewer than k found there is no cutoff, and every entry is sent.
     cutoff = first.groupBy("query_id").agg(F.min("score").alias("low"), F.count("*").alias("n"))
     # Short vectors fill fewer lists than there are groups.
     bar = F.when(F.col("n") >= k, F.col("low") / F.ceil(F.col("size") / width)).otherwise(F.lit(-1e300))
     second = queries.join(cutoff, queries.vec_id == cutoff.query_id, "left").withColumn("bar", F.coalesce(bar, F.lit(-1e300)))
-    return ranked(resolve(gather(second)), k)
+    return search(second)
