@@ -57,6 +57,13 @@ def test_top_scores_are_exact(spark):
         assert [s for _, s in found[q]] == [s for _, s in r]
 
 
+def test_top_scores_break_ties_by_id_and_keep_lengths_apart(spark):
+    rows = [(i, [1.0, 1.0], 0) for i in range(30)] + [(i, [1.0, 1.0, 1.0], 0) for i in range(30, 40)]
+    found = lists(exact_topk.exact_top(spark.createDataFrame(rows, VECTORS), F.col("vec_id") == 3))
+    assert found == {3: [(i, 8192) for i in range(22) if i != 3][:20]}
+    assert exact_topk.exact_top(spark.createDataFrame([], VECTORS), F.col("vec_id") == 3).count() == 0
+
+
 def test_top_scores_of_single_components_below_zero(spark):
     x = np.array([[1.0]] + [[-i / 64] for i in range(1, 60)])
     df = spark.createDataFrame([(i, [float(v[0])], 0) for i, v in enumerate(x)], VECTORS)
