@@ -1,6 +1,7 @@
 """Per-page HTML helpers on pages written for the test (made-up content)."""
 
 from seatwise.functions import html as H
+from seatwise.operators import pages
 
 LIST_PAGE = """<html><head><title>T</title><script>var s="</p><b>";</script></head><body>
 <nav><a href="/magang-nasional/lowongan/">Lowongan</a></nav>
@@ -48,3 +49,11 @@ def test_body_text_drops_head_script_style_comments():
     page = "<head><title>X</title></head><body><!-- c --><style>.a{}</style><p>A&nbsp;b</p><script>z</script>c</body>"
     assert H.html_text(page) == "A b c"
     assert H.html_text("<p> </p>") is None
+
+
+def test_pages_are_read_once_for_details(spark):
+    captures = spark.createDataFrame([(1, "r", "detail", "u", 1, None, None, "<h1>Tukang Kayu</h1>")],
+                                     "capture_id long, run_id string, kind string, url string, attempt int, error string, text string, html string")
+    found = pages.detail_pages(captures).where("page_text is not null")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.first()["title"] == found.first()["page_text"] == "Tukang Kayu"
