@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,14 +28,23 @@ RAW_SCHEMA = T.StructType(
 KNOWN_HEADERS = {tuple(v) for v in schema.LAYOUTS.values()}
 
 
+#: Records that a task holds before it passes them on.
+HELD_RECORDS = 4096
+
+
 def _parse_batches(batches):
+    rows = _records(batches)
+    while held := list(itertools.islice(rows, HELD_RECORDS)):
+        yield pd.DataFrame(held, columns=[f.name for f in RAW_SCHEMA.fields]).astype({"line_no": "int64", "n_columns": "int32"})
+
+
+def _records(batches):
     csv.field_size_limit(1 << 31)  # a long description is no reason to stop
     names = [f.name for f in RAW_SCHEMA.fields]
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["file_path"], pdf["content"]):
             if content is None:
-                out.append(dict.fromkeys(names) | {"file_path": path, "line_no": 0, "n_columns": 0, "problem": "no_content"})
+                yield dict.fromkeys(names) | {"file_path": path, "line_no": 0, "n_columns": 0, "problem": "no_content"}
                 continue
             text = content[1:] if content.startswith("﻿") else content
             reader = csv.reader(io.StringIO(text, newline=""))
@@ -52,8 +62,7 @@ def _parse_batches(batches):
                 else:
                     for h, v in zip(header, rec):
                         row[h] = v if v != "" else None
-                out.append(row)
-        yield pd.DataFrame(out, columns=names).astype({"line_no": "int64", "n_columns": "int32"})
+                yield row
 
 
 def parse_files(saved_files: DataFrame) -> DataFrame:
