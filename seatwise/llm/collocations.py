@@ -59,32 +59,37 @@ def windows(texts: DataFrame, longest: int = 3) -> DataFrame:
     rows, one for each part of a task that met it."""
     names = ["head", *[f"w{i}" for i in range(3, longest + 1)]]
 
-    def counted(held: list) -> pa.RecordBatch:
+    def counted(held: list) -> Iterator[pa.RecordBatch]:
         words = pa.chunked_array([w for w, _, _ in held]).combine_chunks().dictionary_encode()
         lang = pa.chunked_array([x for _, x, _ in held]).combine_chunks().dictionary_encode()
         piece, before = [], 0
         for _, _, p in held:  # pieces of different chunks stay apart
             piece.append(p + before)
             before += int(p[-1]) + 1
+        held.clear()  # frees the words before the sorting starts
         piece = np.concatenate(piece)
-        ids = words.indices.to_numpy().astype(np.int64) + 1
-        columns = [lang.indices.to_numpy().astype(np.int64), ids]
+        known = pa.concat_arrays([pa.array([""], pa.large_string()), words.dictionary])
+        langs, ids = lang.dictionary, words.indices.to_numpy() + np.int32(1)
+        columns = [lang.indices.to_numpy(), ids]
+        del words, lang
         for ahead in range(1, longest):
             lead = np.zeros_like(ids)
             same = piece[ahead:] == piece[:-ahead]
             lead[:-ahead][same] = ids[ahead:][same]
             columns.append(lead)
         # Number equal prefixes alike, one column at a time; the last numbers are the windows.
-        code = columns[0]
+        del piece
+        code = columns[0].astype(np.int64)
         for column in columns[1:]:
             _, first, code, n = np.unique(code << 32 | column, return_index=True, return_inverse=True, return_counts=True)
-        known = pa.concat_arrays([pa.array([""], pa.large_string()), words.dictionary])
-        out = [lang.dictionary.take(pa.array(columns[0][first])).cast(pa.large_string())] + [known.take(pa.array(c[first])) for c in columns[1:]]
-        out = [pa.compute.binary_join_element_wise(*out[:3], pa.scalar("\t", pa.large_string())), *out[3:]]
-        return pa.RecordBatch.from_arrays([x.cast(pa.string()) for x in out] + [pa.array(n.astype(np.int64))], [*names, "n"])
-
-    def sliced(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return (rows.slice(at, 1 << 16) for at in range(0, len(rows), 1 << 16))
+        columns = [c[first] for c in columns]
+        del code, first
+        # Numbers become words a part at a time: all windows as text would need far more memory.
+        for at in range(0, len(n), 1 << 16):
+            lang, *words = (pa.array(c[at:at + (1 << 16)]) for c in columns)
+            out = [langs.take(lang).cast(pa.large_string())] + [known.take(w) for w in words]
+            out = [pa.compute.binary_join_element_wise(*out[:3], pa.scalar("\t", pa.large_string())), *out[3:]]
+            yield pa.RecordBatch.from_arrays([x.cast(pa.string()) for x in out] + [pa.array(n[at:at + (1 << 16)].astype(np.int64))], [*names, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -95,10 +100,10 @@ def windows(texts: DataFrame, longest: int = 3) -> DataFrame:
                     held.append((words, batch.column(0).take(pa.array(text + row)), piece))
                     size += len(words)
                 if size >= HELD_WORDS:
-                    yield from sliced(counted(held))
+                    yield from counted(held)
                     held, size = [], 0
         if held:
-            yield from sliced(counted(held))
+            yield from counted(held)
 
     schema = ", ".join(f"{c} string" for c in names) + ", n long"
     return texts.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(count, schema)
