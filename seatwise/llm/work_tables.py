@@ -35,6 +35,11 @@ def marked(wide: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:
 
 
 def with_keys(wide: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of ``wide`` whose ``key`` occurs in ``keys``; most others are
-    dropped before the exact semi-join has to move them."""
-    return marked(wide, keys, key, "_maybe").where("_maybe").drop("_maybe").join(keys.select(key), key, "left_semi")
+    """The rows of ``wide`` whose ``key`` occurs in ``keys``.
+
+    Only keys are moved to find those that the filter lets pass by mistake.  While
+    these are few, they go to all tasks, and the wide rows stay where they are."""
+    keys = keys.select(key).distinct()
+    maybe = marked(wide, keys, key, "_maybe").where("_maybe").drop("_maybe")
+    mistaken = stored(maybe.select(key).distinct().join(keys, key, "left_anti"), "mistaken-keys")
+    return maybe.join(mistaken, key, "left_anti")

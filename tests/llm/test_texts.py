@@ -2,10 +2,13 @@
 texts, keys and labels are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -173,6 +176,37 @@ def test_quality_knows_word_order(spark):
     assert sum(accepted[300:350]) >= 49 and not any(accepted[350:])
 
 
+def test_quality_is_modified_kneser_ney(spark):
+    """Surprise of each text by the textbook formula, in which pairs seen once keep a part of their own."""
+    rng = random.Random(6)
+    lexicon = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(60)]
+    texts = [" ".join(lexicon[int(60 * rng.random() ** 2)] for _ in range(12)) for _ in range(80)]
+    docs = documents(spark, texts)
+    found = {r["doc_id"]: r["bits"] for r in text_quality.text_bits(docs, docs).collect()}
+    halves = [r[0] for r in docs.orderBy("doc_id").select(F.xxhash64("text").bitwiseAND(1)).collect()]
+
+    def discounts(counts):
+        n = [sum(c == i for c in counts) for i in range(1, 5)]
+        base = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+        return [0] + [min(i - 0.05, max(0.05, i - (i + 1) * base * n[i] / n[i - 1])) if n[i - 1] else i / 2 for i in (1, 2, 3)]
+
+    for half in (0, 1):
+        pairs = Counter(p for t, h in zip(texts, halves) if h == half for p in pairwise(["", *t.split()]))
+        follows = Counter(w for _, w in pairs)
+        off, low = discounts(pairs.values()), discounts(follows.values())
+        held, total, left = sum(low[min(c, 3)] for c in follows.values()), Counter(), Counter()
+        for (before, _), n in pairs.items():
+            total[before] += n
+            left[before] += off[min(n, 3)]
+        for i in (i for i, h in enumerate(halves) if h != half):
+            bits = 0.0
+            for before, word in pairwise(["", *texts[i].split()]):
+                alone = (follows[word] - low[min(follows[word], 3)] + held / text_quality.WORDS) / len(pairs)
+                n, seen = pairs[before, word], total[before]
+                bits -= math.log2((n - off[min(n, 3)]) / seen + left[before] / seen * alone if seen else alone)
+            assert found[i] == pytest.approx(bits, rel=1e-3)
+
+
 def test_languages_on_held_out_text(spark):
     rng = random.Random(5)
     texts = {"xx": words(rng, 200, "abcdefgh"), "yy": words(rng, 200, "ijklmnop"), "zz": words(rng, 200, "qrstuvwä")}
