@@ -2,16 +2,18 @@
 
 Each saved file is one row of ``saved_files`` holding the whole CSV text of one
 run (a few hundred records at most), so each file is parsed inside one task
-with Python's ``csv`` module; Spark spreads the files over tasks and does all
-typing, checking and joining natively."""
+with Python's ``csv`` module, one file at a time; Spark spreads the files over
+tasks and does all typing, checking and joining natively."""
 
 from __future__ import annotations
 
 import csv
 import io
 import itertools
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,7 @@ KNOWN_HEADERS = {tuple(v) for v in schema.LAYOUTS.values()}
 
 
 #: Records that a task holds before it passes them on.
-HELD_RECORDS = 4096
+HELD_RECORDS = 1024
 
 
 def _parse_batches(batches):
@@ -38,6 +40,16 @@ def _parse_batches(batches):
         yield pd.DataFrame(held, columns=[f.name for f in RAW_SCHEMA.fields]).astype({"line_no": "int64", "n_columns": "int32"})
 
 
+def _parse_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of all files.  Only one file at a time is unpacked; the others stay
+    in the batch as it arrived, however many files a task has."""
+    kinds = {T.StringType(): pa.string(), T.LongType(): pa.int64(), T.IntegerType(): pa.int32()}
+    kept = pa.schema([(f.name, kinds[f.dataType]) for f in RAW_SCHEMA.fields])
+    files = (batch.slice(i, 1).to_pandas() for batch in batches for i in range(batch.num_rows))
+    for records in _parse_batches(files):
+        yield pa.RecordBatch.from_pandas(records, kept, preserve_index=False)
+
+
 def _records(batches):
     csv.field_size_limit(1 << 31)  # a long description is no reason to stop
     names = [f.name for f in RAW_SCHEMA.fields]
@@ -67,7 +79,7 @@ def _records(batches):
 
 def parse_files(saved_files: DataFrame) -> DataFrame:
     """One raw string row per CSV record, with a problem note for bad ones."""
-    return saved_files.select("file_path", "content").mapInPandas(_parse_batches, RAW_SCHEMA)
+    return saved_files.select("file_path", "content").mapInArrow(_parse_arrow, RAW_SCHEMA)
 
 
 def typed(raw: DataFrame) -> DataFrame:
