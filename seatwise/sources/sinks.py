@@ -141,9 +141,14 @@ def join_parts(spark, parts: str, out_dir: str) -> int:
     return len(tasks)
 
 
-def write_partitions(df: DataFrame, table_dir: str, partition_cols: list[str]) -> None:
+def write_partitions(df: DataFrame, table_dir: str, partition_cols: list[str], small: bool = False) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite); other
     partitions, and readers of them, are untouched.  Rows of a partition are
-    brought together, but a large one is spread over several tasks."""
-    df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    brought together, but a large one is spread over several tasks.
+
+    With ``small`` partitions of a few rows it is their number that costs time:
+    they are dealt out evenly, however little data they hold."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(n, *partition_cols) if small else df.hint("rebalance", *partition_cols)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_cols).parquet(table_dir)

@@ -55,3 +55,10 @@ def test_card_and_page_parsing_start_no_job_of_their_own(spark, sf001):
         assert not tracker.getJobIdsForGroup("parsing")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_page_texts_are_read_before_rows_move_to_their_run(spark, sf001):
+    crawl = capture_jobs.Crawl(spark, sf001)
+    found = crawl.details._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = found.partition("Join LeftOuter")
+    assert "page_text" in below and "page_text" not in above

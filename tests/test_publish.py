@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from seatwise.plans import capture_jobs, publish, snapshot_jobs
-from seatwise.sources import snapshots, versions
+from seatwise.sources import sinks, snapshots, versions
 from tests import crawl_fixture
 
 
@@ -99,3 +99,11 @@ def test_file_readers(spark, sf001):
     want_links = [len(P.detail_links(spark.createDataFrame([(1, "r", "list", None, 1, None, None, c.html, None, None)],
                                                            CAPTURES)).collect()) for c in caps]
     assert len(links) == sum(want_links) > 0
+
+
+def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(64).withColumn("n", F.lit(1))
+    sinks.write_partitions(rows, str(tmp_path / "t"), ["id"], small=True)
+    files = list((tmp_path / "t").glob("id=*/*.parquet"))
+    assert len(files) == 64 and len({f.name.split("-")[1] for f in files}) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 64
