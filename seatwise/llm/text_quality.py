@@ -29,11 +29,12 @@ WORD_BITS = 19
 WORDS = 1 << WORD_BITS
 #: The most frequent pairs' gains go to all tasks: at most this many for each half.
 FREQUENT = 1 << 17
-#: Bits of the filter that tells which other pairs have a gain at all.
+#: Bits of the filter that tells which other pairs have a gain at all.  Each pair
+#: has one for each factor, so few pass by mistake and travel for nothing.
 SIEVE_BITS = 1 << 27
 #: Gains are summed in these parts of a bit: whole numbers have the same sum in any order.
 GAIN_PARTS = 4096
-_SPREAD = 0x9E3779
+_SPREAD = (0x9E3779, 0xC2B2AF)
 #: A text counts as this many words more, at the usual surprise: a few rare
 #: words do not condemn a very short text.
 PRIOR = 12.0
@@ -151,6 +152,27 @@ def _frequent(counts: DataFrame) -> pa.Table:
     return counts.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow()
 
 
+def sieve_of(counts: DataFrame) -> np.ndarray:
+    """The bits of all pairs of ``counts``, for :func:`sifted`."""
+    sieve = np.zeros(SIEVE_BITS >> 3, dtype=np.uint8)
+    slots = F.array(*[F.shiftright(F.col("pair") * F.lit(x), 24).bitwiseAND(SIEVE_BITS - 1) + 1 for x in _SPREAD])
+    # Spark numbers the bits of its bitmaps from one.
+    for r in counts.select(F.explode(slots).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")) \
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
+        at = (r["part"] - 1) * len(r["bits"])
+        sieve[at:at + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)[:len(sieve) - at]
+    return sieve
+
+
+def sifted(sieve: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Places of the pairs that the sieve lets pass."""
+    at = np.arange(len(pair))
+    for x in _SPREAD:
+        slot = pair[at] * x >> 24 & SIEVE_BITS - 1
+        at = at[sieve[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
+    return at
+
+
 def text_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, text_id, lang, size, again, bits): words, words that repeat the one before,
     and total surprise of each whole text."""
@@ -172,13 +194,7 @@ def text_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         bits = np.where(pair >> 2 * WORD_BITS == 0, models[0].gain(pair, n), models[1].gain(pair, n))
         return pa.array(np.rint(bits * GAIN_PARTS).astype(np.int64))
 
-    sieve = np.zeros(SIEVE_BITS >> 3, dtype=np.uint8)
-    slot = F.shiftright(F.col("pair") * F.lit(_SPREAD), 24).bitwiseAND(SIEVE_BITS - 1)
-    for r in counts.select(slot.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")) \
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
-        at = (r["part"] - 1) * len(r["bits"])
-        sieve[at:at + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)[:len(sieve) - at]
-    sieve = spark.sparkContext.broadcast(sieve)
+    sieve = spark.sparkContext.broadcast(sieve_of(counts))
 
     def opened(batch: pa.RecordBatch) -> Iterator[tuple]:
         """Each text's words, bits without rare pairs, and its rare pairs that may have a gain."""
@@ -205,8 +221,8 @@ def text_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(2).to_numpy()
             for first, _, row, pair, _, known in opened(batch):
-                slot = pair * _SPREAD >> 24 & SIEVE_BITS - 1
-                maybe = ~known & (sieve.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1)
+                maybe = np.flatnonzero(~known)
+                maybe = maybe[sifted(sieve.value, pair[maybe])]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[row[maybe] + first]), pa.array(pair[maybe])], ["text_id", "pair"])
 
     texts = docs.select(half.cast("long").alias("half"), "text", text_id("text").alias("text_id"))

@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,3 +224,10 @@ def test_languages_on_held_out_text(spark):
 def test_crc_and_digest_of_ids_are_those_of_python(spark):
     row = spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00")).alias("c"), F.sha2(F.lit("1 2"), 256).alias("d")).first()
     assert row["c"] == zlib.crc32(b"\x01\0\0\0") and row["d"] == hashlib.sha256(b"1 2").hexdigest()
+
+
+def test_the_sieve_passes_all_known_word_pairs_and_few_others(spark):
+    known, other = np.random.default_rng(5).integers(0, 1 << 39, (2, 200_000))
+    sieve = text_quality.sieve_of(spark.createDataFrame(pa.table({"pair": known})))
+    assert len(text_quality.sifted(sieve, known)) == len(known)
+    assert len(text_quality.sifted(sieve, other)) < len(other) // 1000
