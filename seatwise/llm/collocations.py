@@ -10,11 +10,10 @@ and no text is read again for shorter phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.shingles import text_chunks
@@ -109,6 +108,40 @@ def windows(texts: DataFrame, longest: int = 3) -> DataFrame:
     return texts.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(count, schema)
 
 
+def phrase_counts(counted: DataFrame, longest: int, least: int) -> DataFrame:
+    """(lang, size, words, n): phrases of up to ``longest`` words that occur at least
+    ``least`` times, and at size 0 the number of all words of each language.
+
+    Each sum is passed on to the phrase without its last word, so the windows,
+    by far the most rows, are read and added up only once."""
+    total = F.sum("n").alias("n")
+    last = lambda c: F.substring_index(c, "\t", -1)
+    before = lambda c: F.left(c, F.length(c) - F.length(last(c)) - 1)
+    more = [f"w{i}" for i in range(3, longest + 1)]
+    none = F.lit(None).cast("string")
+
+    def passed_on(sums: DataFrame, size: int, word: Column, whole: Column, shorter: Column, *keys: str) -> DataFrame:
+        """Sums for ``size`` words become sums for one word less; frequent phrases stay beside them."""
+        stays = (F.col("n") >= least) & (word != "")
+        parts = F.when(F.col("size") > size, F.array(whole)).when(stays, F.array(whole, shorter)).otherwise(F.array(shorter))
+        return sums.select(*keys, "n", F.explode(parts).alias("part")).select(*keys, "n", "part.*")
+
+    # Windows with the same head meet in one task; only sums for single words and
+    # languages need a further shuffle.
+    sums = counted.repartition("head").groupBy("head", *more).agg(total).withColumn("size", F.lit(longest))
+    for size in range(longest, 2, -1):
+        whole = F.struct("size", *more)
+        shorter = F.struct(F.lit(size - 1).alias("size"), *[F.col(w) if i < size else none.alias(w) for i, w in enumerate(more, 3)])
+        sums = passed_on(sums, size, F.col(f"w{size}"), whole, shorter, "head").groupBy("head", "size", *more).agg(total)
+    sums = sums.select(F.concat_ws("\t", "head", *more).alias("key"), "size", "n")
+    for size in (2, 1):
+        shorter = F.struct(F.lit(size - 1).alias("size"), before(F.col("key")).alias("key"))
+        sums = passed_on(sums, size, last(F.col("key")), F.struct("size", "key"), shorter).groupBy("key", "size").agg(total)
+    parts = F.split("key", "\t")
+    rest = F.size(parts) - F.col("size")
+    return sums.select(F.array_join(F.slice(parts, F.lit(1), rest), "\t").alias("lang"), "size", F.slice(parts, rest + 1, F.col("size")).alias("words"), "n")
+
+
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int = 50, k: int = 2000) -> DataFrame:
     """The ``k`` best phrases of 2 to ``longest`` words for each language:
     lang, rank, phrase, a, l, r, n, score.
@@ -120,22 +153,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     count as ``und``; null and empty texts add nothing; other columns of
     ``docs`` are not read."""
     ship_package(docs.sparkSession)
-    total = F.sum("n").alias("n")
-    last = lambda c: F.substring_index(c, "\t", -1)
-    before = lambda c: F.left(c, F.length(c) - F.length(last(c)) - 1)
-    head, first = F.col("head"), F.col("first")
-    # Windows with the same head meet in one task, so only the sums for single
-    # words and languages need a further shuffle.
-    counts, levels = windows(docs, longest).repartition("head"), []
-    for size in range(longest, 1, -1):
-        more = [f"w{i}" for i in range(3, size + 1)]
-        counts = counts.groupBy("head", *more).agg(total)
-        levels.append(counts.where(F.col("n") >= least).select(before(before(head)).alias("lang"), F.array(last(before(head)), last(head), *more).alias("words"), "n"))
-    short = counts.groupBy(before(head).alias("first")).agg(total).select(before(first).alias("lang"), last(first).alias("w1"), "n") \
-        .rollup("lang", "w1").agg(total, F.grouping_id().alias("level"))
-    levels.append(short.where(f"level = 1 or level = 0 and n >= {least}").select("lang", F.when(F.col("level") == 0, F.array("w1")).otherwise(F.array()).alias("words"), "n"))
-    # Padded windows go only now: all levels then read the same shuffled windows.
-    found = stored(reduce(DataFrame.union, levels), "phrases").where("not array_contains(words, '')").withColumn("size", F.size("words")).withColumn("phrase", F.array_join("words", " "))
+    found = stored(phrase_counts(windows(docs, longest), longest, least), "phrases").withColumn("phrase", F.array_join("words", " "))
     frequent = found.where("size > 1").withColumnRenamed("n", "a")
 
     known = found.where("size > 0").select("lang", "phrase", "n")

@@ -28,6 +28,13 @@ def sentences(rng, n, size=40):
     return ["".join(rng.choice(lexicon) + rng.choice([" ", " ", "  ", "\t", ". ", ",", "\n"]) for _ in range(rng.randrange(size))) for _ in range(n)]
 
 
+def test_windows_are_read_once(spark, capsys):
+    counted = collocations.windows(frame(spark, ["a b c"]))
+    collocations.phrase_counts(counted, 3, 10).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "ReusedExchange" not in plan
+
+
 def test_collocations_equal_brute_force(spark):
     texts, langs = sentences(random.Random(1), 300) + ODD + ["in spite of it all"] * 40, ("en", None, "d\te")
     got = [tuple(r) for r in collocations.collocations(frame(spark, texts, langs).repartition(7), k=50).collect()]
