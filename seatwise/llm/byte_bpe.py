@@ -5,6 +5,10 @@ made when first reached.  A state keeps the places where a later token could
 still begin and, for each, the tokens that would precede it; tokens on which
 all of them agree are final and are emitted.  No place lies further back than
 the longest token, so output follows input within that distance.
+
+Nearly all pieces of a text are short words, many of them new.  For these the
+same transducer runs over thousands of pieces at once, a byte of each at a time:
+its states stay columns of numbers and need not be made one by one.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ import os
 import re
 import unicodedata
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,11 @@ from pyspark.sql import functions as F
 #: How the .tiktoken rank files expect a text to be split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States and remembered pieces are dropped and built anew beyond these counts.
-MOST_STATES, MOST_PIECES = 250_000, 250_000
+MOST_STATES, MOST_PIECES = 250_000, 400_000
+#: Pieces of up to this many bytes are encoded together, so many at a time.
+SHORT, TOGETHER = 32, 1 << 13
+#: Texts that are split before their new pieces are encoded together.
+TEXTS = 256
 
 #: The same split for the faster standard module, right unless a text holds a
 #: number outside the decimal digits or a separator that only Python takes for space.
@@ -44,16 +52,20 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longer: dict[bytes, list[int]] = {}
-        for t, i in ranks.items():
-            for end in range(1, len(t)):
-                self.longer.setdefault(t[:end], []).append(i)
-        self.starts = set(ranks).union(self.longer)
         self.token = {i: t for t, i in ranks.items()}
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.fits: dict[int, bool] = {}
         self._reset()
 
+    @cached_property
+    def longer(self) -> dict[bytes, list[int]]:
+        """The tokens that go on after each beginning; made when a long piece first needs states."""
+        found: dict[bytes, list[int]] = {}
+        for t, i in self.ranks.items():
+            for end in range(1, len(t)):
+                found.setdefault(t[:end], []).append(i)
+        return found
+
     def _reset(self) -> None:
         # A place is (bytes since it, the token before it, tokens not yet emitted).
         self.states = [((b"", -1, ()),)]
@@ -112,7 +124,7 @@ class Transducer:
         step, places, ended = bytes((byte,)), [], None
         for since, before, waiting in self.states[state]:
             since += step
-            if since in self.starts:
+            if since in self.ranks or since in self.longer:
                 if self.grows(before, since):
                     places.append((since, before, waiting))
                 # A pair of tokens is part of a merged text exactly if merging keeps the pair.
@@ -149,23 +161,163 @@ class Transducer:
         return out
 
 
+class ShortPieces:
+    """Runs the transducer over many short pieces at once.
+
+    Each piece keeps the last token of every beginning read so far.  After the
+    next byte, that is the one token ending there which may follow the last
+    token of what lies before it.  Tokens are found by 64-bit hashes that can be
+    joined: hash(a + b) = hash(a) * BASE ** len(b) + hash(b)."""
+
+    BASE = 0x9E3779B97F4A7C15
+    SLOT_BITS, MEMO_BITS = 19, 20
+
+    def __init__(self, transducer: Transducer):
+        texts = transducer.token
+        self.byte = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)
+        self.powers = np.array([pow(self.BASE, i, 1 << 64) for i in range(1 + max(map(len, texts.values())))], dtype=np.uint64)
+        self.hash, self.size = np.zeros(max(texts) + 1, np.uint64), np.zeros(max(texts) + 1, np.int64)
+        # The parts of each token's last merge; none for single bytes.
+        self.left, self.right = np.full(len(self.hash), -1), np.full(len(self.hash), -1)
+        usable = np.zeros(len(self.hash), dtype=bool)
+        for i, text in texts.items():
+            self.size[i] = len(text)
+            halves = transducer.last_merge(i)
+            usable[i] = len(text) == 1 or halves is not None
+            if halves:
+                self.left[i], self.right[i] = halves
+        ids = np.array(list(texts))
+        data, ends = np.frombuffer(b"".join(texts.values()), np.uint8), np.cumsum(self.size[ids])
+        away = np.repeat(ends, self.size[ids]) - 1 - np.arange(len(data))
+        self.hash[ids] = np.add.reduceat(self.byte[data] * self.powers[away], ends - self.size[ids])
+        self.usable, self.longest = usable, int(self.size[usable].max())
+        self.slots = np.full((1 << self.SLOT_BITS) + len(ids), -1, dtype=np.int32)
+        for i, at in zip(ids.tolist(), self._slot(self.hash[ids], self.SLOT_BITS).tolist()):
+            while self.slots[at] >= 0:
+                at += 1
+            self.slots[at] = i
+        # Pairs looked up before; a later pair takes the place of an earlier one.
+        self.pairs, self.fits = np.full(1 << self.MEMO_BITS, -1), np.zeros(1 << self.MEMO_BITS, dtype=bool)
+
+    @staticmethod
+    def _slot(values: np.ndarray, bits: int) -> np.ndarray:
+        return (values * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The token with each hash, or -1."""
+        at = self._slot(hashes, self.SLOT_BITS)
+        found = self.slots[at]
+        wrong = np.flatnonzero(found >= 0)
+        while len(wrong := wrong[(found[wrong] >= 0) & (self.hash[found[wrong]] != hashes[wrong])]):
+            at[wrong] += 1
+            found[wrong] = self.slots[at[wrong]]
+        return found
+
+    def _follows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`Transducer.follows` for many pairs."""
+        fits, at, until = np.ones(len(left), dtype=bool), np.arange(len(left)), np.full(len(left), 1 << 40)
+        while len(at):
+            joined = self.find(self.hash[left] * self.powers_of(right) + self.hash[right])
+            kept = (joined < 0) | (joined >= until)
+            fits[at[~kept]] = False
+            whole_left, whole_right = self.right[left] < 0, self.left[right] < 0
+            go = kept & ~(whole_left & whole_right)
+            first = (whole_right | ~whole_left & (left > right))[go]
+            at, left, right = at[go], left[go], right[go]
+            until = np.where(first, left, right + 1)
+            left, right = np.where(first, self.right[left], left), np.where(first, right, self.left[right])
+        return fits
+
+    def powers_of(self, tokens: np.ndarray) -> np.ndarray:
+        return self.powers[self.size[tokens]]
+
+    def follows(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        pair = before << 32 | token
+        at = self._slot(pair.view(np.uint64), self.MEMO_BITS)
+        fits, new = self.fits[at], np.flatnonzero(self.pairs[at] != pair)
+        if len(new):
+            pairs, where = np.unique(pair[new], return_inverse=True)
+            found = self._follows(pairs >> 32, pairs & 0xFFFFFFFF)
+            fits[new] = found[where]
+            # One of the pairs that share a place gets it, with its own answer.
+            at = self._slot(pairs.view(np.uint64), self.MEMO_BITS)
+            at, one = np.unique(at, return_index=True)
+            self.pairs[at], self.fits[at] = pairs[one], found[one]
+        return fits
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece as 32-bit integers."""
+        size = np.array([len(p) for p in pieces])
+        order = np.argsort(-size, kind="stable")
+        longest, lengths = int(size.max()), size[order]
+        data = np.frombuffer(b"".join([pieces[i].ljust(longest, b"\0") for i in order.tolist()]), np.uint8).reshape(-1, longest)
+        # One row for each place; pieces that have ended are the last ones of a row.
+        hashes, last = np.zeros((longest + 1, len(pieces)), np.uint64), np.full((longest + 1, len(pieces)), -1)
+        for end in range(1, longest + 1):
+            n = int(np.searchsorted(-lengths, -end, side="right"))
+            hashes[end, :n] = hashes[end - 1, :n] * self.powers[1] + self.byte[data[:n, end - 1]]
+            open_ = np.arange(n)
+            for width in range(min(end, self.longest), 0, -1):
+                token = self.find(hashes[end, open_] - hashes[end - width, open_] * self.powers[width]).astype(np.int64)
+                at = np.flatnonzero((token >= 0) & self.usable[token])
+                if width < end:
+                    at = at[self.follows(last[end - width, open_[at]], token[at])]
+                last[end, open_[at]] = token[at]
+                open_ = np.delete(open_, at)
+                if not len(open_):
+                    break
+        # A piece that is a token as a whole is that token, however merging would go.
+        row = np.arange(len(pieces))
+        whole = self.find(hashes[lengths, row])
+        last[lengths[whole >= 0], row[whole >= 0]] = whole[whole >= 0]
+        steps, place = [], lengths.copy()
+        while len(row):
+            token = last[place[row], row]
+            steps.append((row, token))
+            place[row] -= self.size[token]
+            row = row[place[row] > 0]
+        count = np.zeros(len(pieces), np.int64)
+        for row, _ in steps:
+            count[row] += 1
+        ends = np.cumsum(count)
+        ids = np.zeros(ends[-1], np.int32)
+        for back, (row, token) in enumerate(steps, 1):
+            ids[ends[row] - back] = token
+        ids, out = ids.tobytes(), [b""] * len(pieces)
+        for i, a, b in zip(order.tolist(), (4 * (ends - count)).tolist(), (4 * ends).tolist()):
+            out[i] = ids[a:b]
+        return out
+
+
 class Encoder:
     """Splits texts, encodes each piece and remembers pieces seen before."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
+        self.short = ShortPieces(self.transducer)
         self.split = regex.compile(PATTERN)
         self.pieces: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit integers."""
-        found = (self.split if any(p.search(text) for p in _unusual()) else FAST_PATTERN).findall(text)
-        pieces = self.pieces
-        if len(pieces) > MOST_PIECES:
-            pieces.clear()
-        for piece in set(found).difference(pieces):
-            pieces[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
-        return b"".join(map(pieces.__getitem__, found))
+    def _learn(self, new: list[str]) -> None:
+        coded = [p.encode() for p in new]
+        short = [i for i, p in enumerate(coded) if len(p) <= SHORT]
+        for at in range(0, len(short), TOGETHER):
+            part = short[at:at + TOGETHER]
+            self.pieces.update(zip([new[i] for i in part], self.short.encode([coded[i] for i in part])))
+        for piece, data in zip(new, coded):
+            if len(data) > SHORT:
+                self.pieces[piece] = array("i", self.transducer.encode(data)).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as 32-bit integers; null has none."""
+        out = []
+        for at in range(0, len(texts), TEXTS):
+            found = [(self.split if any(p.search(t) for p in _unusual()) else FAST_PATTERN).findall(t) if t else [] for t in texts[at:at + TEXTS]]
+            if len(self.pieces) > MOST_PIECES:
+                self.pieces.clear()
+            self._learn(list(set().union(*found).difference(self.pieces)))
+            out += [b"".join(map(self.pieces.__getitem__, f)) for f in found]
+        return out
 
 
 class Utf8Stream:
@@ -239,15 +391,24 @@ def rank_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encoded(texts: pa.Array, path: str) -> pa.ListArray:
+    coded = _encoder(path).encode(texts.to_pylist())
+    offsets = np.cumsum([0, *(len(c) >> 2 for c in coded)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), dtype=np.int32)))
+
+
+def _decoded(lists: pa.ListArray, path: str) -> pa.Array:
+    decoder = _decoder(path)
+    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return pa.array([decoder.text_of(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+
+
 def encode(text: Column | str, ranks: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> Column:
     """Token ids (array<int>) of each whole text, without special tokens; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(rank_file(ranks, folder))
-        coded = [encoder.encode(t) if t else b"" for t in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(c) >> 2 for c in coded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), dtype=np.int32)))
+        return _encoded(texts, rank_file(ranks, folder))
 
     return ids_of(text)
 
@@ -257,8 +418,19 @@ def decode(ids: Column | str, ranks: str = "byte_bpe_50k.tiktoken", folder: str
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        decoder = _decoder(rank_file(ranks, folder))
-        values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-        return pa.array([decoder.text_of(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+        return _decoded(lists, rank_file(ranks, folder))
 
     return text_of(ids)
+
+
+def round_trip(text: Column | str, ranks: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> Column:
+    """What :func:`encode` gives and what :func:`decode` makes of it: struct<ids, decoded>.
+
+    Chaining the two would encode each text again for every other use of its ids."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both_of(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, rank_file(ranks, folder))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, rank_file(ranks, folder))], ["ids", "decoded"])
+
+    return both_of(text)

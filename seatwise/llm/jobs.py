@@ -31,8 +31,7 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again: token count and digests of both."""
-    coded = _table(spark, root, "documents").select("doc_id", byte_bpe.encode("text").alias("ids"))
-    both = coded.select("doc_id", "ids", byte_bpe.decode("ids").alias("decoded"))
+    both = _table(spark, root, "documents").select("doc_id", byte_bpe.round_trip("text").alias("both")).select("doc_id", "both.*")
     listed = F.col("ids").cast("string")  # [1, 2, 3]
     spaced = F.replace(F.substring(listed, F.lit(2), F.length(listed) - 2), F.lit(", "), F.lit(" "))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(spaced, 256).alias("ids_sha256"),

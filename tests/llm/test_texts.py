@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.llm import byte_bpe, language_id, near_duplicates, packing, secret_scan, text_quality
+from seatwise.llm import byte_bpe, jobs, language_id, near_duplicates, packing, secret_scan, text_quality
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \n\t ", "x", "Ünï", "a b\x0bc", "日本 ٣ ½ 😀", "\x1c \xa0é"]
@@ -79,6 +79,17 @@ def test_byte_bpe_equals_the_library(spark):
         assert r["ids"] == library.encode_ordinary(r["text"] or "") and r["back"] == (r["text"] or "")
 
 
+def test_texts_are_encoded_once_and_words_need_no_states(spark, tmp_path, capsys):
+    documents(spark, ["a b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    job = jobs.token_round_trip(spark, str(tmp_path))
+    job.explain()
+    assert re.search(r"ArrowEvalPython \[\w+\(text#\d+\)#\d+\], ", capsys.readouterr().out)
+    assert job.first()["decoded_sha256"] == hashlib.sha256(b"a b").hexdigest()
+    encoder = byte_bpe.Encoder(byte_bpe._ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    encoder.encode(words(random.Random(5), 50))
+    assert encoder.pieces and len(encoder.transducer.states) == 1
+
+
 def test_utf8_stream_equals_decoding_at_once():
     rng = random.Random(2)
     for _ in range(3000):
