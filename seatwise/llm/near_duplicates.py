@@ -117,9 +117,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = one.join(two, (one.bucket == two.bucket) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & likely) \
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     more = confirmed(stored(rest, "second-pairs"), docs, words, percent)
-    joined = connected_components(links.union(more))
-    of_class = classes.join(joined, classes.doc_id == joined.node, "left") \
-        .select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
+    # The first links are settled: only the groups that a further link joins are gone through again.
+    group = lambda k, to: groups.select(F.col("node").alias(k), F.col("component").alias(to))
+    between = more.join(group("a", "of_a"), "a", "left").join(group("b", "of_b"), "b", "left") \
+        .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = connected_components(between).toDF("group", "joined")
+    of_class = classes.join(group("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")) \
+        .join(joined, "group", "left").select("set_id", F.coalesce("joined", "group").alias("component_id"))
     return members.join(of_class, "set_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")) \
