@@ -24,20 +24,68 @@ from seatwise.llm.byte_bpe import rank_file
 from seatwise.llm.work_tables import stored
 from seatwise.session import ship_package
 
-#: Pieces that a task remembers, how many it tokenizes at a time, and the bytes of
-#: text and of ids that it holds at a time.
-MOST_PIECES, AT_ONCE, BLOCK_BYTES = 400_000, 2000, 4 << 20
-#: Letters whose case and composition are the same to Python and the tokenizer.
-_LETTERS = "a-z\xdf-\xf6\xf8-\xff"
-_PLAIN = re.compile(r"[\t\n\r -~\xc0-\xd6\xd8-\xf6\xf8-\xff]*")
-#: What the tokenizer's own pattern finds in lower-case plain text.
-_PIECE = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
-#: Separators that end a word for Python but not for the tokenizer.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Pieces that a Python worker remembers, from task to task, the longest of
+#: them, how many it tokenizes at a time, and the bytes of text that it holds at a time.
+MOST_PIECES, LONGEST, AT_ONCE, BLOCK_BYTES = 400_000, 64, 2000, 4 << 20
+#: Characters whose case and composition are the same to this module and the tokenizer.
+_PLAIN = re.compile(r"[!-~\xc0-\xd6\xd8-\xf6\xf8-\xff]*")
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_KIND = np.full(256, _OTHER, dtype=np.uint8)
+_KIND[33:127] = _MARK
+_KIND[[*range(65, 91), *range(97, 123), 0xC3]] = _LETTER
+_KIND[48:58] = _DIGIT
+_KIND[[32, *range(9, 14)]] = _SPACE
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' pieces, and the number of pieces up to the end of each text.
+
+    A piece is a contraction's end, a run of letters, a digit or a run of marks, in lower
+    case; a word with characters beyond plain Latin text is one piece as it stands.
+    Each text closes with a line feed as its last piece."""
+    text = lambda t: pa.scalar(t, pa.large_string())
+    texts = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.large_string()), text("\n"), text(""))
+    places = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[places[0]:places[-1]]
+    ends = places[1:] - places[0] - 1
+    kind, lower = _KIND[data], _LOWER[data]
+    # Letters from A-grave to y-diaeresis have two bytes, 0xC3 and one that tells them apart.
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    code = data[second]
+    letter = (code != 0x97) & (code != 0xB7)
+    kind[second[letter]] = _LETTER
+    lower[second[letter & (code < 0x9F)]] += 32
+    begins = kind == _DIGIT
+    begins[1:] |= kind[1:] != kind[:-1]
+    begins[0] = True
+    quote = np.flatnonzero((data == 39) & begins)
+    one, two = lower[quote + 1], lower[np.minimum(quote + 2, len(data) - 1)]
+    short = np.isin(one, list(b"stmd"))
+    long = ((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+    begins[quote[short | long] + 1] = False
+    begins[np.concatenate([quote[short] + 2, quote[long] + 3])] = True
+    kept = kind != _SPACE
+    other = np.flatnonzero(kind == _OTHER)
+    if len(other):
+        edges = np.flatnonzero(np.diff(kept, prepend=False))
+        firsts, lasts = edges[::2], edges[1::2]
+        words = np.unique(np.searchsorted(firsts, other, side="right") - 1)
+        inside = np.zeros(len(data) + 1, dtype=np.int8)
+        inside[firsts[words]], inside[lasts[words]] = 1, -1
+        inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+        lower[inside], begins[inside] = data[inside], False
+        begins[firsts[words]] = True
+    kept[ends] = begins[ends] = True
+    lower = lower[kept]
+    starts = np.append(np.flatnonzero(begins[kept]), len(lower))
+    pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(lower)])
+    return pieces, np.searchsorted(starts, np.flatnonzero(lower == 10), side="right")
 
 
 class WordTokenizer:
-    """Tokenizes distinct pieces of text once and remembers them.
+    """Tokenizes distinct pieces of text once and remembers them; Arrow puts their ids in place.
 
     Fit for lower-casing tokenizers that split text into contractions, letters,
     single digits and other marks, and close each of these with a token that
@@ -63,40 +111,36 @@ class WordTokenizer:
             data = ids.tobytes()
             self.known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        found: list[list[str]] = []
-        other: set[str] = set()
-        for text in texts:
-            if _PLAIN.fullmatch(text):
-                found.append(_PIECE.findall(text.lower()))
-                continue
-            pieces: list[str] = []
-            for word in [text] if _SEPARATORS.search(text) else text.split():
-                if _PLAIN.fullmatch(word):
-                    pieces += _PIECE.findall(word.lower())
-                else:
-                    pieces.append(word)
-                    other.add(word)
-            found.append(pieces)
-        if len(self.known) > MOST_PIECES:
-            self.known.clear()
-        new = set().union(*found).difference(self.known)
-        self._learn(list(new - other))
-        whole = list(new & other)
-        self.known.update(zip(whole, (ids.tobytes() for ids in self._ids(whole))))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in found]
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """The ids of each text, then ``end``, as little-endian unsigned 32-bit integers."""
+        pieces, stops = cut_pieces(texts)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if len(self.known) > MOST_PIECES:  # those in use stay
+            self.known = {p: self.known[p] for p in distinct if p in self.known}
+        self.known["\n"] = end
+        new = [p for p in distinct if p not in self.known]
+        self._learn([p for p in new if _PLAIN.fullmatch(p)])
+        whole = [p for p in new if p not in self.known]
+        self.known.update(zip(whole, (ids.tobytes() for ids in self._ids(whole)), strict=True))
+        placed = pa.array([self.known[p] for p in distinct], pa.binary()).take(pieces.indices)
+        for p in new:
+            if len(p) > LONGEST:
+                del self.known[p]
+        # What belongs to a text lies together: only the places between texts are kept.
+        places = np.frombuffer(placed.buffers()[1], dtype=np.int32)[np.append(0, stops)]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(places), placed.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def _word_tokenizer(path: str) -> WordTokenizer:
     # Spark gives each task a core; threads below it would only compete and take memory.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    return WordTokenizer(tokenizer)
 
 
 def tokenize(docs: DataFrame, end: int, name: str, folder: str | None) -> DataFrame:
@@ -105,18 +149,17 @@ def tokenize(docs: DataFrame, end: int, name: str, folder: str | None) -> DataFr
     last = np.array([end], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # What is remembered goes with the task: idle workers hold nothing.
-        encode, before = WordTokenizer(_tokenizer(rank_file(name, folder))).encode, 0
+        encode, before = _word_tokenizer(rank_file(name, folder)).encode, 0
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
             block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
             for first, stop in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]):
                 part, doc, text = batch.slice(first, stop - first).columns
-                ids = [i + last for i in encode([t or "" for t in text.to_pylist()])]
-                counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+                ids = encode(text, last)
+                counts = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
                 places = before + np.cumsum(counts) - counts
                 before += int(counts.sum())
-                yield pa.RecordBatch.from_arrays([part, pa.array(places), doc.cast(pa.int64()), pa.array(ids, pa.binary())],
+                yield pa.RecordBatch.from_arrays([part, pa.array(places), doc.cast(pa.int64()), ids],
                                                  ["part", "before", "doc_id", "ids"])
 
     return docs.select(F.spark_partition_id().alias("part"), "doc_id", "text") \

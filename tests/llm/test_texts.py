@@ -157,6 +157,19 @@ def test_packing_is_gapless_and_whole(spark):
     assert packing.pack(documents(spark, []), length=64).count() == 0
 
 
+def test_pieces_are_cut_as_the_tokenizer_does():
+    """Made-up texts with contractions, accents, odd blanks and other scripts, whole and one after another."""
+    words = packing._word_tokenizer(byte_bpe.rank_file("word_bpe_49k.json", None))
+    texts = ["", None, "  a  b ", "it's 12345, o'clock! 'LL 'sand ''s '", "s ends", "Don't STOP\x1cnow\x85x \xa0y", "\xc9\u0301 \xe9 \u0130I \xdf \xd7\xf7\xff",
+             "\u4e2d\u6587 text's \u5b57's", "a\x0bb\x0cc\x1fd", "x" * 300, "<s> </s> hello"]
+    want = [[*words.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    for _ in range(2):
+        found = words.encode(pa.array(["left out", *texts])[1:], b"\2\0\0\0").to_pylist()
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == want
+    pieces, stops = packing.cut_pieces(pa.array(["It's 'S1!", None]))
+    assert pieces.to_pylist() == ["it", "'s", "'s", "1", "!", "\n", "\n"] and stops.tolist() == [6, 7]
+
+
 def test_quality_separates_junk_from_held_out_text(spark):
     rng = random.Random(3)
     good = [f"The {a}. And {b}." for a, b in zip(words(rng, 300), words(rng, 300))]
