@@ -100,7 +100,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = buckets.join(first, "bucket").where("doc_id != other") \
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
     links = stored(confirmed(stored(pairs, "first-pairs"), docs, words, percent), "first-links")
-    groups = connected_components(links)
+    groups = stored(connected_components(links), "groups")
     labelled = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")

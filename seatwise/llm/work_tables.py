@@ -1,25 +1,17 @@
-"""Intermediate tables in the folder that all executors share, and a semi-join
-that leaves most of a wide table where it is."""
+"""A semi-join that leaves most of a wide table where it is; intermediate tables
+lie in the folder that all executors share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.session import scratch_path
+from seatwise.session import stored
 
 #: Bits of the filter that goes to all tasks: one megabyte, however many keys there are.
 FILTER_BITS = 1 << 23
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below ``spark.checkpoint.dir`` and read it back, so that later
-    steps neither repeat its work nor depend on the executors that did it."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def marked(wide: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:
     """``wide`` with a column ``mark``, false only where ``key`` does not occur in ``keys``.
 

@@ -238,6 +238,14 @@ def test_connected_components_follow_long_chains(spark):
     assert set(comps.values()) == {"n000"} and len(comps) == 61
 
 
+def test_groups_below_one_root_are_recognized(spark):
+    from seatwise.operators.components import _are_stars
+
+    links = lambda *rows: spark.createDataFrame(rows, "node long, parent long")
+    assert _are_stars(links((2, 1), (3, 1), (9, 7))) and _are_stars(links((2, 1)).limit(0))
+    assert not _are_stars(links((2, 1), (3, 2))) and not _are_stars(links((3, 1), (3, 2)))
+
+
 def test_search_overlap_equals_all_pairs(spark, current):
     root, _ = current
     fit = {}
