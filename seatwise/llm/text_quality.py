@@ -4,7 +4,8 @@ The model is an interpolated modified Kneser-Ney model of neighbouring words.
 All pairs of words in trusted text are counted; how much better a pair fits
 than its two words alone suggest is its *gain* in bits.  A text's surprise is
 what its words cost alone, less the gains of its pairs, so only pairs that
-trusted text has ever travel, and texts stay where they are.
+trusted text has ever travel, and texts stay where they are.  Pairs travel by
+the bucket, sorted, as the steps from each to the next.
 
 Trusted text is split in two halves by content.  Each half has a model of its
 own, and every text is judged by the model of the half that it would not be in:
@@ -14,6 +15,7 @@ no text is measured by its own counts or by those of its exact copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,14 @@ FREQUENT = 1 << 17
 #: Bits of the filter that tells which other pairs have a gain at all.  Each pair
 #: has one for each factor, so few pass by mistake and travel for nothing.
 SIEVE_BITS = 1 << 27
+#: Pairs are dealt to so many buckets by the upper bits of a key, which is the pair
+#: times an odd number; the lower bits are its place in the bucket.
+BUCKET_BITS, PLACE_BITS = 10, 2 * WORD_BITS + 1 - 10
+_TURN, _PAIRS = 0xB5297B, 1 << 2 * WORD_BITS + 1
+_BUCKET_BITMAP = SIEVE_BITS >> BUCKET_BITS
+_TURN_BACK = pow(_TURN, -1, _PAIRS)
+#: Pairs that a task gathers before it sends them.
+GATHERED = 1 << 21
 #: Gains are summed in these parts of a bit: whole numbers have the same sum in any order.
 GAIN_PARTS = 4096
 _SPREAD = (0x9E3779, 0xC2B2AF)
@@ -73,27 +83,81 @@ def pairs(texts: pa.Array, halves: pa.Array) -> Iterator[tuple[int, int, np.ndar
         yield first, len(offsets) - 1, row, (half[row + first] << 2 * WORD_BITS) | before << WORD_BITS | word
 
 
+BUCKETED = "bucket int, size long, places binary, more binary"
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 with their first bytes together, then their second ones and
+    so on: bytes that are mostly zero take hardly any room once compressed."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :max(1, (int(numbers.max()).bit_length() + 7) // 8)].T.tobytes()
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    out = np.zeros((count, 8), dtype=np.uint8)
+    out[:, :len(data) // count] = np.frombuffer(data, np.uint8).reshape(-1, count).T
+    return out.view("<i8").reshape(-1)
+
+
+def bucketed(pair: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+    """(bucket, size, places, more): the pairs of each bucket in order, and what belongs to each."""
+    key = pair * _TURN & _PAIRS - 1
+    order = np.argsort(key, kind="stable")
+    key, more = key[order], more[order]
+    bucket, place = key >> PLACE_BITS, key & (1 << PLACE_BITS) - 1
+    cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(key)]
+    return pa.RecordBatch.from_arrays([
+        pa.array(bucket[cuts[:-1]], pa.int32()), pa.array(np.diff(cuts), pa.int64()),
+        pa.array([_packed(np.diff(place[a:b], prepend=0)) for a, b in pairwise(cuts)], pa.binary()),
+        pa.array([_packed(more[a:b]) for a, b in pairwise(cuts)], pa.binary())], ["bucket", "size", "places", "more"])
+
+
+def opened_bucket(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a row of :func:`bucketed`, in order, and what belongs to each."""
+    return np.cumsum(_unpacked(row["places"], row["size"])) + (row["bucket"] << PLACE_BITS), _unpacked(row["more"], row["size"])
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of each bucket, from rows that are sorted by it."""
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["bucket"]):
+        yield list(rows)
+
+
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """(pair, n) over all rows of ``texts`` (half, text)."""
+    """How often each pair comes up over all rows of ``texts`` (half, text): a row of
+    :func:`bucketed` for each bucket, which :func:`single_pairs` opens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-
-        def merged() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
-
         for batch in batches:
             for _, _, _, pair in pairs(batch.column(1), batch.column(0)):
                 held.append(pair)
                 size += len(pair)
-                if size > 1 << 22:
-                    yield merged()
+                if size > 2 * GATHERED:
+                    yield bucketed(*np.unique(np.concatenate(held), return_counts=True))
                     held, size = [], 0
-        if held:
-            yield merged()
+        if size:
+            yield bucketed(*np.unique(np.concatenate(held), return_counts=True))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_bucket(batches):
+            key, n = map(np.concatenate, zip(*map(opened_bucket, rows), strict=True))
+            order = np.argsort(key, kind="stable")
+            key, n = key[order], n[order]
+            first = np.flatnonzero(np.diff(key, prepend=-1))
+            yield bucketed(key[first] * _TURN_BACK & _PAIRS - 1, np.add.reduceat(n, first))
+
+    return texts.select("half", "text").mapInArrow(count, BUCKETED).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, BUCKETED)
+
+
+def single_pairs(counts: DataFrame) -> DataFrame:
+    """(pair, n) of all pairs of :func:`count_pairs`."""
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            key, n = opened_bucket(row)
+            yield pa.RecordBatch.from_arrays([pa.array(key * _TURN_BACK & _PAIRS - 1), pa.array(n)], ["pair", "n"])
 
-    return texts.select("half", "text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return counts.mapInArrow(opened, "pair long, n long")
 
 
 def _discounts(seen: list[int]) -> list[float]:
@@ -155,7 +219,9 @@ def _frequent(counts: DataFrame) -> pa.Table:
 def sieve_of(counts: DataFrame) -> np.ndarray:
     """The bits of all pairs of ``counts``, for :func:`sifted`."""
     sieve = np.zeros(SIEVE_BITS >> 3, dtype=np.uint8)
-    slots = F.array(*[F.shiftright(F.col("pair") * F.lit(x), 24).bitwiseAND(SIEVE_BITS - 1) + 1 for x in _SPREAD])
+    # A bucket has a part of its own, so what tasks gather hardly overlaps.
+    part = F.shiftright((F.col("pair") * F.lit(_TURN)).bitwiseAND(_PAIRS - 1), PLACE_BITS) * _BUCKET_BITMAP
+    slots = F.array(*[part + F.shiftright(F.col("pair") * F.lit(x), 24).bitwiseAND(_BUCKET_BITMAP - 1) + 1 for x in _SPREAD])
     # Spark numbers the bits of its bitmaps from one.
     for r in counts.select(F.explode(slots).alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")) \
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")).toLocalIterator():
@@ -168,7 +234,7 @@ def sifted(sieve: np.ndarray, pair: np.ndarray) -> np.ndarray:
     """Places of the pairs that the sieve lets pass."""
     at = np.arange(len(pair))
     for x in _SPREAD:
-        slot = pair[at] * x >> 24 & SIEVE_BITS - 1
+        slot = ((pair[at] * _TURN & _PAIRS - 1) >> PLACE_BITS) * _BUCKET_BITMAP + (pair[at] * x >> 24 & _BUCKET_BITMAP - 1)
         at = at[sieve[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
     return at
 
@@ -178,7 +244,8 @@ def text_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     and total surprise of each whole text."""
     spark = docs.sparkSession
     half = F.xxhash64("text").bitwiseAND(1)
-    counts = stored(count_pairs(trusted.select(half.alias("half"), "text")), "pair-counts")
+    packed = stored(count_pairs(trusted.select(half.alias("half"), "text")), "pair-counts")
+    counts = single_pairs(packed)
     models = fit_words(counts)
     common = _frequent(counts)
     pair, n = common["pair"].to_numpy(), common["n"].to_numpy()
@@ -187,13 +254,6 @@ def text_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     both = lambda method, pair, *more: np.where(pair >> 2 * WORD_BITS == 0, getattr(models[0], method)(pair, *more), getattr(models[1], method)(pair, *more))
     shared = spark.sparkContext.broadcast((models, pair, both("gain", pair, n) if len(pair) else np.zeros(0)))
 
-    @F.arrow_udf("long")
-    def gain(pair: pa.Array, n: pa.Array) -> pa.Array:
-        models, _, _ = shared.value
-        pair, n = pair.to_numpy(), n.to_numpy()
-        bits = np.where(pair >> 2 * WORD_BITS == 0, models[0].gain(pair, n), models[1].gain(pair, n))
-        return pa.array(np.rint(bits * GAIN_PARTS).astype(np.int64))
-
     sieve = spark.sparkContext.broadcast(sieve_of(counts))
 
     def opened(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -218,16 +278,59 @@ def text_bits(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(size), pa.array(total), pa.array(again)], ["size", "bits", "again"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs with the number of their text among those gathered with it, and these texts' ids."""
+        held, group = [], 0
+
+        def sent() -> Iterator[pa.RecordBatch]:
+            ids, pair, text = map(np.concatenate, zip(*held, strict=True))
+            rows = pa.RecordBatch.from_arrays([pa.array([(group + (group >> 32)) % (1 << BUCKET_BITS)], pa.int32()), pa.array([len(ids)]), pa.array([ids.tobytes()], pa.binary()),
+                                               pa.array([None], pa.binary())], ["bucket", "size", "places", "more"])
+            for part in [rows, bucketed(pair, text)] if len(pair) else []:
+                yield part.append_column("group", pa.array(np.full(len(part), group)))
+
+        size = texts = 0
         for batch in batches:
+            group = group or batch.column(3)[0].as_py() + 1 << 32
             ids = batch.column(2).to_numpy()
-            for first, _, row, pair, _, known in opened(batch):
+            for first, rows, row, pair, _, known in opened(batch):
                 maybe = np.flatnonzero(~known)
                 maybe = maybe[sifted(sieve.value, pair[maybe])]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row[maybe] + first]), pa.array(pair[maybe])], ["text_id", "pair"])
+                held.append((ids[first:first + rows], pair[maybe], row[maybe] + texts))
+                size, texts = size + len(maybe), texts + rows
+                if size > GATHERED:
+                    yield from sent()
+                    held, size, texts, group = [], 0, 0, group + 1
+        if held:
+            yield from sent()
 
-    texts = docs.select(half.cast("long").alias("half"), "text", text_id("text").alias("text_id"))
-    saved = texts.mapInArrow(rare, "text_id long, pair long").join(counts, "pair") \
-        .select("text_id", gain("pair", "n").alias("gain")).groupBy("text_id").agg((F.sum("gain") / GAIN_PARTS).alias("saved"))
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the pairs of each bucket save each text; the texts' ids pass through."""
+        models, _, _ = shared.value
+        row = lambda group, text, text_id, gain: pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(text), group)), pa.array(text), text_id, pa.array(gain)], ["group", "text", "text_id", "gain"])
+        for rows in _by_bucket(batches):
+            counted = [opened_bucket(r) for r in rows if r["group"] == 0]
+            key, n = map(np.concatenate, zip(*counted, strict=True)) if counted else (np.zeros(0, np.int64),) * 2
+            order = np.argsort(key, kind="stable")
+            key, pair, n = key[order], key[order] * _TURN_BACK & _PAIRS - 1, n[order]
+            gain = np.rint(np.where(pair >> 2 * WORD_BITS == 0, models[0].gain(pair, n), models[1].gain(pair, n)) * GAIN_PARTS)
+            for r in rows:
+                if r["group"] and r["more"] is None:
+                    ids = np.frombuffer(r["places"], np.int64)
+                    yield row(r["group"], np.arange(len(ids)), pa.array(ids), np.zeros(len(ids), np.int64))
+                elif r["group"] and len(key):
+                    wanted, text = opened_bucket(r)
+                    at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+                    found = key[at] == wanted
+                    saved = np.bincount(text[found], weights=gain[at[found]]).astype(np.int64)
+                    some = np.flatnonzero(saved)
+                    yield row(r["group"], some, pa.nulls(len(some), pa.int64()), saved[some])
+
+    texts = docs.select(half.cast("long").alias("half"), "text", text_id("text").alias("text_id"), F.spark_partition_id().cast("long").alias("part"))
+    both = texts.mapInArrow(rare, f"{BUCKETED}, group long").union(packed.withColumn("group", F.lit(0).cast("long")))
+    saved = both.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gains, "group long, text long, text_id long, gain long") \
+        .groupBy("group", "text").agg(F.max("text_id").alias("text_id"), F.sum("gain").alias("gain")) \
+        .groupBy("text_id").agg((F.sum("gain") / GAIN_PARTS).alias("saved"))
     own = docs.select("doc_id", text_id("text").alias("text_id"), "lang", local_bits(half.cast("long"), F.coalesce("text", F.lit(""))).alias("b")).select("doc_id", "text_id", "lang", "b.size", "b.bits", "b.again")
     copies = own.groupBy("text_id").agg(F.count("*").alias("copies"))
     saved = saved.join(copies, "text_id").select("text_id", (F.col("saved") / F.col("copies")).alias("saved"))

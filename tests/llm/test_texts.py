@@ -250,6 +250,18 @@ def test_crc_and_digest_of_ids_are_those_of_python(spark):
     assert row["c"] == zlib.crc32(b"\x01\0\0\0") and row["d"] == hashlib.sha256(b"1 2").hexdigest()
 
 
+def test_word_pairs_travel_in_little_room():
+    rng = np.random.default_rng(7)
+    pair, n = np.unique(rng.integers(0, 1 << 39, 1 << 20)), 1 + rng.integers(0, 300, 1 << 20)
+    n = n[:len(pair)]
+    rows = text_quality.bucketed(pair, n).to_pylist()
+    key, more = map(np.concatenate, zip(*map(text_quality.opened_bucket, rows)))
+    back = key * text_quality._TURN_BACK & (1 << 39) - 1
+    order = np.argsort(back)
+    assert (back[order] == pair).all() and (more[order] == n).all()
+    assert sum(len(r["places"]) for r in rows) <= 3 * len(pair)
+
+
 def test_the_sieve_passes_all_known_word_pairs_and_few_others(spark):
     known, other = np.random.default_rng(5).integers(0, 1 << 39, (2, 200_000))
     sieve = text_quality.sieve_of(spark.createDataFrame(pa.table({"pair": known})))
